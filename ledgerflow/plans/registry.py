@@ -6,7 +6,7 @@ keyword parameters with documented defaults.
 
 from __future__ import annotations
 
-from ledgerflow.plans import bronze, layers
+from ledgerflow.plans import bronze, declarative, layers, quality, reports
 
 JOBS = {
     "typed_orders": bronze.typed_orders_job,
@@ -24,4 +24,27 @@ JOBS = {
     "hourly_gold_refresh": layers.hourly_gold_refresh,
     "layer_merge_counts": layers.layer_merge_counts,
     "top_customers_from_orders": layers.top_customers_from_orders,
+    "gold_schema_check": quality.gold_schema_check,
+    "gold_null_rates": quality.gold_null_rates,
+    "gold_rule_violations": quality.gold_rule_violations,
+    "gold_quality_gate": quality.gold_quality_gate,
+    "top_customers_page": reports.top_customers_page,
+    "cluster_distribution": reports.cluster_distribution,
+    "customer_profile": reports.customer_profile,
+    "revenue_by_city": reports.revenue_by_city,
+    "top_revenue_city": reports.top_revenue_city,
+    "cluster_counts_by_city": reports.cluster_counts_by_city,
+    "tier_counts_by_city": reports.tier_counts_by_city,
+    "recency_distribution": reports.recency_distribution,
+    "tier_distribution": reports.tier_distribution,
+    "cluster_profiles": reports.cluster_profiles,
+    "multi_city_customers": reports.multi_city_customers,
+    "silver_double_counts": reports.silver_double_counts,
+    "gold_stale_rows": reports.gold_stale_rows,
+    "stale_rank_audit": reports.stale_rank_audit,
+    "duplicate_order_groups": reports.duplicate_order_groups,
+    "monthly_city_revenue": reports.monthly_city_revenue,
+    "expectation_metrics": declarative.expectation_metrics,
+    "validated_orders": declarative.validated_orders,
+    "order_expectations": declarative.order_expectations,
 }
