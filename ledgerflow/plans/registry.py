@@ -6,7 +6,7 @@ keyword parameters with documented defaults.
 
 from __future__ import annotations
 
-from ledgerflow.plans import bronze, declarative, layers, quality, reports
+from ledgerflow.plans import bronze, declarative, layers, quality, reports, segmentation
 
 JOBS = {
     "typed_orders": bronze.typed_orders_job,
@@ -47,4 +47,16 @@ JOBS = {
     "expectation_metrics": declarative.expectation_metrics,
     "validated_orders": declarative.validated_orders,
     "order_expectations": declarative.order_expectations,
+    "standardized_features": segmentation.standardized_features,
+    "model_scoring": segmentation.model_scoring,
+    "cluster_value_labels": segmentation.cluster_value_labels,
+    "publish_scored_segments": segmentation.publish_scored_segments,
+    "silhouette_exact": segmentation.silhouette_exact,
+    "silhouette_sampled": segmentation.silhouette_sampled,
+    "kmeans_lloyd_fixed": segmentation.kmeans_lloyd_fixed,
+    "k_sweep_lloyd_fixed": segmentation.k_sweep_lloyd_fixed,
+    "kmeans_centroids": segmentation.kmeans_centroids,
+    "k_sweep": segmentation.k_sweep,
+    "segment_customers": segmentation.segment_customers,
+    "segment_model_tables": segmentation.segment_model_tables,
 }
