@@ -6,7 +6,7 @@ keyword parameters with documented defaults.
 
 from __future__ import annotations
 
-from ledgerflow.plans import bronze, declarative, layers, quality, reports, segmentation
+from ledgerflow.plans import bronze, declarative, layers, quality, reports, scheduled, segmentation
 
 JOBS = {
     "typed_orders": bronze.typed_orders_job,
@@ -59,4 +59,5 @@ JOBS = {
     "k_sweep": segmentation.k_sweep,
     "segment_customers": segmentation.segment_customers,
     "segment_model_tables": segmentation.segment_model_tables,
+    "scheduled_refresh": scheduled.scheduled_refresh,
 }
