@@ -1,4 +1,6 @@
-"""Each job with a stated SQL answer equals that SQL at sf0.01."""
+"""Each job with a stated SQL answer equals that SQL, at sf0.01 and on the odd tables."""
+
+import os
 
 import pytest
 
@@ -9,7 +11,9 @@ from tests.oracle import assert_same
 NAMES = [n for n in available() if n in registry.JOBS]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_sql(spark, sf001, name):
-    df = registry.JOBS[name](spark, sf001)
-    assert_same(df, sf001, load(name))
+def test_job_matches_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    df = registry.JOBS[name](spark, tables)
+    assert_same(df, tables, load(name))
