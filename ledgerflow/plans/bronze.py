@@ -9,10 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.fold import ORDER_KEYS, fold_files
+from ledgerflow.operators.fold import (
+    ORDER_KEYS,
+    ORIGIN_INSERTED,
+    ORIGIN_KEPT,
+    ORIGIN_UPDATED,
+    fold_files,
+)
 from ledgerflow.sources.feed import accepted_orders, reject_unparseable, typed_orders
 from ledgerflow.sources.storage import LayerStore, run_dir
 from ledgerflow.sources.tables import (
@@ -43,6 +49,7 @@ class BronzeRun:
     fold_state: DataFrame
     events: DataFrame
     row_count: int | None = None
+    origin_counts: dict[str, int] | None = None
 
 
 def fold_into_bronze(
@@ -62,9 +69,17 @@ def fold_into_bronze(
     if store is None:
         return BronzeRun(state.select(*ORDER_COLUMNS), rejected, state, fold.events)
     store.commit("quarantine", rejected)
-    committed = store.commit("bronze_fold", state)
-    bronze_new = store.commit("bronze", committed.select(*ORDER_COLUMNS))
-    return BronzeRun(bronze_new, store.read("quarantine"), committed, fold.events, bronze_new.count())
+    # Provenance counts are observed while bronze is written: no second pass.
+    obs = Observation("bronze_origin")
+    observed = state.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("origin") == F.lit(o)).alias(o) for o in (ORIGIN_INSERTED, ORIGIN_UPDATED, ORIGIN_KEPT)],
+    )
+    bronze_new = store.commit("bronze", observed.select(*ORDER_COLUMNS))
+    counts = obs.get
+    origin = {o: counts[o] for o in (ORIGIN_INSERTED, ORIGIN_UPDATED, ORIGIN_KEPT)}
+    return BronzeRun(bronze_new, store.read("quarantine"), state, fold.events, counts["rows"], origin)
 
 
 def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:

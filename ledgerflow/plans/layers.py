@@ -108,6 +108,7 @@ class HourlyRun:
     bronze_target: DataFrame
     silver_target: DataFrame
     gold_target: DataFrame
+    bronze_origin: dict[str, int]
 
 
 def run_hourly(
@@ -133,7 +134,16 @@ def run_hourly(
         "gold", refresh_gold_state(silver, gold_target, as_of, high, medium).select(*GOLD_COLUMNS)
     )
     return HourlyRun(
-        store, b.bronze, silver, gold, b.row_count, gold.count(), bronze_target, silver_target, gold_target
+        store,
+        b.bronze,
+        silver,
+        gold,
+        b.row_count,
+        gold.count(),
+        bronze_target,
+        silver_target,
+        gold_target,
+        b.origin_counts,
     )
 
 
@@ -145,13 +155,11 @@ def hourly_gold_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 def layer_merge_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rows inserted, replaced and kept in each layer by one hourly run."""
     run = run_hourly(spark, tables_dir, as_of)
-    fold_state = run.store.read("bronze_fold")
-    bronze = fold_state.agg(
-        F.count_if(F.col("origin") == ORIGIN_INSERTED).alias("inserted"),
-        F.count_if(F.col("origin") == ORIGIN_UPDATED).alias("updated"),
-        F.count_if(F.col("origin") == ORIGIN_KEPT).alias("kept"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select(F.lit("bronze").alias("layer"), "*")
+    o = run.bronze_origin
+    bronze = spark.createDataFrame(
+        [("bronze", o[ORIGIN_INSERTED], o[ORIGIN_UPDATED], o[ORIGIN_KEPT], run.bronze_row_count)],
+        "layer string, inserted bigint, updated bigint, kept bigint, rows bigint",
+    )
     silver = insert_only_counts(
         run.silver_target, silver_from_bronze(run.bronze), DEDUP_KEYS
     ).select(F.lit("silver").alias("layer"), "*")
