@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.labels import utc_date
 from ledgerflow.operators.fold import (
     ORDER_KEYS,
     ORIGIN_INSERTED,
@@ -19,7 +20,8 @@ from ledgerflow.operators.fold import (
     ORIGIN_UPDATED,
     fold_files,
 )
-from ledgerflow.sources.feed import accepted_orders, reject_unparseable, typed_orders
+from ledgerflow.sources.feed import accepted_orders, reject_reason, reject_unparseable, typed_orders
+from ledgerflow.sources.feed import feed_null_profile as profile_feed
 from ledgerflow.sources.storage import LayerStore, run_dir
 from ledgerflow.sources.tables import (
     BRONZE_SCHEMA,
@@ -114,7 +116,7 @@ def bronze_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fold_into_bronze(feed, read_bronze(spark, tables_dir))
     per_file = feed.groupBy("src_file", "landed_at").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(reject_unparseable_flag()).alias("rejected"),
+        F.count_if(reject_reason().isNotNull()).alias("rejected"),
     )
     out = (
         file_order(feed)
@@ -131,12 +133,6 @@ def bronze_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def reject_unparseable_flag():
-    from ledgerflow.sources.feed import reject_reason
-
-    return reject_reason().isNotNull()
-
-
 def ambiguous_bronze_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids a file carries in several distinct versions while the id already exists.
 
@@ -177,15 +173,11 @@ def reject_unparseable_orders(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, blank and unreadable values of the landed feed, per column."""
-    from ledgerflow.sources.feed import feed_null_profile as profile
-
-    return profile(read_feed(spark, tables_dir))
+    return profile_feed(read_feed(spark, tables_dir))
 
 
 def late_order_arrivals(spark: SparkSession, tables_dir: str, late_days: int = 7) -> DataFrame:
     """Per landing day: new orders, how many arrived late, the worst lateness."""
-    from ledgerflow.functions.labels import utc_date
-
     rows = typed_orders(read_feed(spark, tables_dir)).where(
         F.col("id").isNotNull() & F.col("order_date").isNotNull()
     )
