@@ -21,20 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session names none: results must not land in a folder
-    only one machine can see.
+    A session that names none gets a folder in its warehouse, which its
+    executors can reach as well.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            sc.setCheckpointDir(conf)
-            path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/checkpoints"))
+        path = sc.getCheckpointDir()
     return path
 
 
