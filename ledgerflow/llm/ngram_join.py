@@ -9,13 +9,14 @@ way ends and the other begins is the cheapest one for the sizes at hand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,37 +27,69 @@ WIDTH = 5
 LARGEST_SMALL = 12
 #: Shingles that are ordered by frequency instead of by hash. The order only
 #: decides how much work the join does, never what it finds.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 16
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
-class _Words(dict):
-    """64-bit hashes of words, remembered while there are not too many."""
+#: A word's hash adds up its bytes' values times the powers of an odd number, so
+#: prefix sums give all words of a text at once. A-Z have the values of a-z.
+_PIECE = 1 << 20
+_VALUE = np.random.default_rng(7).integers(1, 1 << 64, 256, np.uint64)
+_VALUE[65:91] = _VALUE[97:123]
+_BASE = 0x9E3779B97F4A7C15
+_POWER = np.cumprod(np.full(_PIECE, _BASE, np.uint64))
+_INVERSE = np.cumprod(np.full(_PIECE, pow(_BASE, -1, 1 << 64), np.uint64))
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
+def _piece_hashes(piece: bytes) -> np.ndarray:
+    data = np.frombuffer(piece, np.uint8)
+    edge = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
+    starts, ends = edge[::2], edge[1::2]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUE[data] * _POWER[: len(data)])])
+    return (sums[ends] - sums[starts]) * _INVERSE[starts % _PIECE]
 
-def shingles(text: str | None, words: dict) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's shingles.
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a UTF-8 text, in order.
+
+    Long texts are taken in pieces that end between words.
+    """
+    out = []
+    while len(text := text.lstrip()) > _PIECE:
+        blanks = np.flatnonzero(_BLANK[np.frombuffer(text, np.uint8, _PIECE)])
+        if len(blanks):
+            end = int(blanks[-1])
+            out.append(_piece_hashes(text[:end]))
+        else:
+            word = text.split(maxsplit=1)[0]
+            end = len(word)
+            out.append(np.array([xxhash.xxh3_64_intdigest(word.lower())], np.uint64))
+        text = text[end:]
+    return np.concatenate([*out, _piece_hashes(text)])
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
+
+
+def shingles(text: bytes | None) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the shingles of a UTF-8 text.
 
     A-Z are lower-cased. A text with fewer than five words is one shingle; null
     and blank texts have none.
     """
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not found:
+    hashes = word_hashes(text or b"")
+    if not len(hashes):
         return np.empty(0, np.int64)
-    hashes = np.array([words[w] for w in found], np.uint64)
     width = min(WIDTH, len(hashes))
     mixed = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        mixed += hashes[i : i + len(mixed)] * _MIX[i]
+        mixed += (hashes[i : i + len(mixed)] ^ (hashes[i : i + len(mixed)] >> np.uint64(32))) * _MIX[i]
     mixed ^= mixed >> np.uint64(32)
     mixed *= _MIX[0]
-    return np.unique(mixed.view(np.int64))
+    return _distinct(mixed.view(np.int64))
 
 
 def _set_id(members: np.ndarray) -> int:
@@ -99,56 +132,57 @@ def boundary(sizes: dict[int, int]) -> int:
     return min(range(LARGEST_SMALL + 1), key=cost)
 
 
+def _extra(n: int) -> int:
+    """Entries of a set beyond the one that every linked pair must share.
+
+    With ``k`` more entries each, linked sets share ``k`` more of them. So a set
+    with fewer shared entries has no links, and common lines alone make none.
+    """
+    return n // 24
+
+
 def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per text; the first of a batch also carries its repeated shingles."""
-    words = _Words()
+    """One row per text; the first of a batch also carries its frequent shingles."""
     for frame in frames:
-        sets = [shingles(t, words) for t in frame["text"]]
+        sets = [shingles(t) for t in frame["text"]]
         ids = [_set_id(s) for s in sets]
-        distinct = list(dict(zip(ids, sets)).values())
-        values, counts = np.unique(np.concatenate(distinct or [np.empty(0, np.int64)]), return_counts=True)
-        often = counts > 1
-        common = [{"shingle": v, "count": c} for v, c in zip(values[often].tolist(), counts[often].tolist())]
-        out = frame.drop(columns="text").assign(set_id=ids, n=[len(s) for s in sets])
-        out["common"] = [common] + [None] * (len(frame) - 1) if len(frame) else []
-        yield out
+        distinct = dict(zip(ids, sets))
+        values = np.sort(np.concatenate([np.empty(0, np.int64), *distinct.values()]))
+        least = max(3, len(distinct) // 1000)
+        often = values[least - 1 :][values[least - 1 :] == values[: len(values) - least + 1]] if len(values) >= least else values[:0]
+        common, count = np.unique(often, return_counts=True)
+        rest = [None] * (len(frame) - 1)
+        yield frame.drop(columns="text").assign(set_id=ids, n=[len(x) for x in sets], common=[common, *rest], count=[count, *rest])
 
 
-def _entries(frequent, edge: int):
-    """Entries of the inverted lists and subset keys, one row each."""
+def _entries(frequent: Broadcast, edge: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Entries of the inverted lists, and subset keys, one row each.
+
+    The last two bits of a key tell its kind: 0 a rare and 1 a frequent shingle,
+    2 a subset of the larger and 3 one of the smaller set.
+    """
 
     def entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _Words()
         known = frequent.value
         for frame in frames:
-            seen, parts = set(), []
+            names, keys, seen = [], [np.empty(0, np.int64)], set()
             for text in frame["text"]:
-                members = shingles(text, words)
+                members = shingles(text)
                 n, name = len(members), _set_id(members)
                 if not n or name in seen:
                     continue
                 seen.add(name)
+                found = []
                 if 4 * n > 3 * edge:
-                    at = np.minimum(np.searchsorted(known, members), max(len(known) - 1, 0))
-                    often = known[at] == members if len(known) else np.zeros(n, bool)
-                    length = n - -(-3 * n // 4) + 1
+                    often = known[np.searchsorted(known[:-1], members)] == members
+                    length = n - -(-3 * n // 4) + 1 + _extra(n)
                     rare = members[~often][:length]
-                    parts.append((name, n, rare, 0))
-                    if len(rare) < length:
-                        parts.append((name, n, members[often][: length - len(rare)], 1))
+                    found = [rare & ~3, members[often][: length - len(rare)] & ~3 | 1]
                 if n <= edge:
-                    keys = list(subset_keys(members, edge))
-                    for smaller in (False, True):
-                        parts.append((name, n, np.array([k for k, s in keys if s == smaller], np.int64), 2 + smaller))
-            lengths = [len(p[2]) for p in parts]
-            yield pd.DataFrame(
-                {
-                    "key": np.concatenate([p[2] for p in parts]) if parts else np.empty(0, np.int64),
-                    "set_id": np.repeat(np.array([p[0] for p in parts], np.int64), lengths),
-                    "n": np.repeat(np.array([p[1] for p in parts], np.int32), lengths),
-                    "kind": np.repeat(np.array([p[3] for p in parts], np.int8), lengths),
-                }
-            )
+                    found.append(np.array([k & ~3 | 2 | smaller for k, smaller in subset_keys(members, edge)], np.int64))
+                keys += found
+                names += [name] * sum(map(len, found))
+            yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.array(names, np.int64)})
 
     return entries
 
@@ -166,9 +200,8 @@ def _linked(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    words = _Words()
     for frame in frames:
-        yield pd.DataFrame({"set_id": frame["set_id"], "members": [shingles(t, words).tobytes() for t in frame["text"]]})
+        yield pd.DataFrame({"set_id": frame["set_id"], "members": [shingles(t).tobytes() for t in frame["text"]]})
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -234,6 +267,7 @@ def _checked(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     a = members.select(F.col("set_id").alias("a"), F.col("members").alias("members_a"))
     b = members.select(F.col("set_id").alias("b"), F.col("members").alias("members_b"))
+    pairs = stored(pairs, "ngram_join")
     return stored(pairs.join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long"), "ngram_join")
 
 
@@ -250,34 +284,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are left to check, so no link is lost and no group is paired with itself.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("binary").alias("text"))
     described = stored(
-        texts.mapInPandas(_describe, "doc_id long, row_key long, set_id long, n int, common array<struct<shingle: long, count: long>>"),
+        texts.mapInPandas(_describe, "doc_id long, row_key long, set_id long, n int, common array<long>, count array<long>"),
         "ngram_join",
     )
     sets = described.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
     sets = stored(sets, "ngram_join")
-    repeats = described.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.count").alias("count"))
-    top = repeats.orderBy(F.desc("count"), "shingle").limit(FREQUENT).select("shingle").toPandas()["shingle"]
-    frequent = spark.sparkContext.broadcast(np.sort(top.to_numpy(np.int64)))
+    counts = described.where("common is not null").select(F.explode(F.arrays_zip("common", "count")).alias("c"))
+    top = counts.groupBy("c.common").agg(F.sum("c.count").alias("count")).orderBy(F.desc("count"), "common").limit(FREQUENT)
+    # The largest long closes the list, so that every search in it ends at an entry.
+    frequent = spark.sparkContext.broadcast(np.array(sorted(r[0] for r in top.collect()) + [(1 << 63) - 1]))
     small = sets.where(F.col("n") <= LARGEST_SMALL * 4 // 3).groupBy("n").count().collect()
     edge = boundary({r["n"]: r["count"] for r in small})
 
-    entries = docs.select("text").mapInPandas(_entries(frequent, edge), "key long, set_id long, n int, kind byte")
-    alone = Window.partitionBy("key", F.when(F.col("kind") > 0, F.col("set_id")))
-    shared = stored(
-        entries.withColumn("low", F.min("set_id").over(alone)).withColumn("high", F.max("set_id").over(alone))
-        .where("kind > 0 or low < high").drop("low", "high"),
-        "ngram_join",
+    entries = texts.select("text").mapInPandas(_entries(frequent, edge), "key long, set_id long")
+    kind = F.col("key").bitwiseAND(3)
+    # Entries of the other kinds can be in very long lists: they all stay, each in a window of its own.
+    alone = Window.partitionBy("key", "apart")
+    met = entries.withColumn("apart", F.when(kind > 0, F.col("set_id"))).select(
+        "key", "set_id", kind.alias("kind"), F.min("set_id").over(alone).alias("low"), F.max("set_id").over(alone).alias("high")
     )
-    lists, subsets = shared.where("kind < 2").select("key", "set_id", "n").distinct(), shared.where("kind >= 2")
-    firsts = subsets.where("kind = 3").groupBy("key").agg(F.min("set_id").alias("b"))
-    proven = subsets.join(firsts, "key").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
-
-    wanted = lists.select("set_id").distinct().join(sets, "set_id").select("set_id", "row_key")
+    shared = stored(met.where("kind > 0 or low < high").drop("low", "high"), "ngram_join")
+    subsets, lists = shared.where("kind >= 2"), shared.where("kind < 2")
+    firsts = subsets.where("kind = 3").groupBy((F.col("key") - 1).alias("key")).agg(F.min("set_id").alias("b"))
+    proven = subsets.withColumn("key", F.col("key").bitwiseAND(~1)).join(firsts, "key").where("set_id != b")
+    proven = stored(proven.select(F.col("set_id").alias("a"), "b").distinct(), "ngram_join")
+
+    enough = F.col("entries") > F.floor(F.ceil(F.col("n") * 3 / 4) / 24)
+    wanted = stored(lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("entries")).join(sets, "set_id").where(enough).select("set_id", "n", "row_key"), "ngram_join")
+    lists = stored(lists.join(wanted.select("set_id", "n"), "set_id").select("key", "set_id", "n"), "ngram_join")
     found = texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
     members = stored(found.select("set_id", "text").mapInPandas(_members, "set_id long, members binary"), "ngram_join")
-    links = stored(proven, "ngram_join").union(_checked(_candidates(lists), members))
+    links = proven.union(_checked(_candidates(lists), members))
     rest = _checked(_open_pairs(lists, components(links)), members)
     groups = components(links.union(rest))
 
