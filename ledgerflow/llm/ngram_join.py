@@ -27,7 +27,11 @@ WIDTH = 5
 LARGEST_SMALL = 12
 #: Shingles that are ordered by frequency instead of by hash. The order only
 #: decides how much work the join does, never what it finds.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
+#: One more list entry for so many shingles of a set.
+SPARE = 12
+#: Times that sets are compared with hubs before all open pairs are.
+HUB_TURNS = 2
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
@@ -138,7 +142,7 @@ def _extra(n: int) -> int:
     With ``k`` more entries each, linked sets share ``k`` more of them. So a set
     with fewer shared entries has no links, and common lines alone make none.
     """
-    return n // 24
+    return n // SPARE
 
 
 def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,42 +236,56 @@ def _alike(a: Column, b: Column) -> Column:
     return (4 * a >= 3 * b) & (4 * b >= 3 * a)
 
 
-def _candidates(shared: DataFrame, hubs: int = 3) -> DataFrame:
+def _open_entries(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries of the lists whose sets are not all in one component yet."""
+    known = components(links).select(F.col("node").alias("set_id"), "component")
+    placed = lists.join(known, "set_id", "left").select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(split.select("key"), "key", "left_semi"), "ngram_join")
+
+
+def _hub_pairs(entries: DataFrame, turn: int, hubs: int = 3) -> DataFrame:
     """Pair every set with a few hubs of each list that it is in.
 
-    Hubs are the first sets of a list in several fixed random orders. That joins
-    up a large group of near copies with few pairs.
+    Hubs are the first sets of a list in fixed random orders, others each turn.
+    That joins up a large group of near copies with few pairs.
     """
-    orders = [F.min(F.struct(F.xxhash64(F.lit(r), "set_id"), "set_id", "n")).alias(f"h{r}") for r in range(hubs)]
-    firsts = shared.groupBy("key").agg(*orders)
-    hub = F.explode(F.array_distinct(F.array(*[F.struct(f"h{r}.set_id", f"h{r}.n") for r in range(hubs)])))
-    chosen = firsts.select("key", hub.alias("hub"))
-    return (
-        shared.join(chosen, "key").where(_alike(F.col("n"), F.col("hub.n")) & (F.col("set_id") != F.col("hub.set_id")))
-        .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"))
-        .distinct()
+    whole = F.struct("set_id", "n", "component")
+    orders = [F.min_by(whole, F.xxhash64(F.lit(turn * hubs + i), "set_id")).alias(f"h{i}") for i in range(hubs)]
+    hub = F.explode(F.array_distinct(F.array(*[f"h{i}" for i in range(hubs)])))
+    chosen = entries.groupBy("key").agg(*orders).select("key", hub.alias("hub"))
+    apart = (F.col("component") != F.col("hub.component")) & _alike(F.col("n"), F.col("hub.n"))
+    return entries.join(chosen, "key").where(apart).select(
+        F.least("set_id", "hub.set_id").alias("a"),
+        F.greatest("set_id", "hub.set_id").alias("b"),
+        (F.floor(F.least("n", "hub.n") / SPARE) + 1).alias("least"),
     )
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a list entry but are not yet in one component."""
-    known = labels.select(F.col("node").alias("set_id"), "component")
-    placed = shared.join(known, "set_id", "left").select(
-        "key", "set_id", "n", F.coalesce("component", "set_id").alias("component")
-    )
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = stored(placed.join(split.select("key"), "key", "left_semi"), "ngram_join")
-    a, b = left.alias("a"), left.alias("b")
+def _open_pairs(entries: DataFrame) -> DataFrame:
+    """All pairs that share a list entry but are not yet in one component.
+
+    Sets share what their entries share, and at most the rest of one of them.
+    The entries that a linked pair needs therefore follow from its sizes.
+    """
+    a, b = entries.alias("a"), entries.alias("b")
     meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
     apart = (F.col("a.component") != F.col("b.component")) & _alike(F.col("a.n"), F.col("b.n"))
-    return a.join(b, meet & apart).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    rest = lambda n: F.ceil(n * 3 / 4) - 1 - F.floor(n / SPARE)
+    least = F.ceil((F.col("a.n") + F.col("b.n")) * 3 / 7) - F.greatest(rest(F.col("a.n")), rest(F.col("b.n")))
+    return a.join(b, meet & apart).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), least.alias("least"))
 
 
 def _checked(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough.
+
+    ``pairs`` has a row for each entry that two sets share. Pairs with fewer than
+    ``least`` of them are left out.
+    """
     a = members.select(F.col("set_id").alias("a"), F.col("members").alias("members_a"))
     b = members.select(F.col("set_id").alias("b"), F.col("members").alias("members_b"))
-    pairs = stored(pairs, "ngram_join")
+    met = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("entries"), F.first("least").alias("least"))
+    pairs = stored(met.where(F.col("entries") >= F.col("least")).select("a", "b"), "ngram_join")
     return stored(pairs.join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long"), "ngram_join")
 
 
@@ -294,7 +312,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counts = described.where("common is not null").select(F.explode(F.arrays_zip("common", "count")).alias("c"))
     top = counts.groupBy("c.common").agg(F.sum("c.count").alias("count")).orderBy(F.desc("count"), "common").limit(FREQUENT)
     # The largest long closes the list, so that every search in it ends at an entry.
-    frequent = spark.sparkContext.broadcast(np.array(sorted(r[0] for r in top.collect()) + [(1 << 63) - 1]))
+    frequent = spark.sparkContext.broadcast(np.array([*top.agg(F.sort_array(F.collect_list("common"))).first()[0], (1 << 63) - 1]))
     small = sets.where(F.col("n") <= LARGEST_SMALL * 4 // 3).groupBy("n").count().collect()
     edge = boundary({r["n"]: r["count"] for r in small})
 
@@ -311,14 +329,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     proven = subsets.withColumn("key", F.col("key").bitwiseAND(~1)).join(firsts, "key").where("set_id != b")
     proven = stored(proven.select(F.col("set_id").alias("a"), "b").distinct(), "ngram_join")
 
-    enough = F.col("entries") > F.floor(F.ceil(F.col("n") * 3 / 4) / 24)
+    enough = F.col("entries") > F.floor(F.ceil(F.col("n") * 3 / 4) / SPARE)
     wanted = stored(lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("entries")).join(sets, "set_id").where(enough).select("set_id", "n", "row_key"), "ngram_join")
     lists = stored(lists.join(wanted.select("set_id", "n"), "set_id").select("key", "set_id", "n"), "ngram_join")
     found = texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
     members = stored(found.select("set_id", "text").mapInPandas(_members, "set_id long, members binary"), "ngram_join")
-    links = proven.union(_checked(_candidates(lists), members))
-    rest = _checked(_open_pairs(lists, components(links)), members)
-    groups = components(links.union(rest))
+    links = proven
+    for turn in range(HUB_TURNS):
+        links = links.union(_checked(_hub_pairs(_open_entries(lists, links), turn), members))
+    groups = components(links.union(_checked(_open_pairs(_open_entries(lists, links)), members)))
 
     named = sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "component", "first_id")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
