@@ -30,8 +30,8 @@ LARGEST_SMALL = 12
 FREQUENT = 1 << 18
 #: One more list entry for so many shingles of a set.
 SPARE = 12
-#: Times that sets are compared with hubs before all open pairs are.
-HUB_TURNS = 2
+#: Sets that all others of a list meet before the remaining pairs are looked at.
+HUBS = 8
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
@@ -244,21 +244,22 @@ def _open_entries(lists: DataFrame, links: DataFrame) -> DataFrame:
     return stored(placed.join(split.select("key"), "key", "left_semi"), "ngram_join")
 
 
-def _hub_pairs(entries: DataFrame, turn: int, hubs: int = 3) -> DataFrame:
+def _hub_pairs(entries: DataFrame) -> DataFrame:
     """Pair every set with a few hubs of each list that it is in.
 
-    Hubs are the first sets of a list in fixed random orders, others each turn.
-    That joins up a large group of near copies with few pairs.
+    Set ids are random numbers. The hubs are a list's smallest ids after flipping
+    fixed bits, so near copies, which share many lists, mostly get the same ones.
     """
-    whole = F.struct("set_id", "n", "component")
-    orders = [F.min_by(whole, F.xxhash64(F.lit(turn * hubs + i), "set_id")).alias(f"h{i}") for i in range(hubs)]
-    hub = F.explode(F.array_distinct(F.array(*[f"h{i}" for i in range(hubs)])))
-    chosen = entries.groupBy("key").agg(*orders).select("key", hub.alias("hub"))
-    apart = (F.col("component") != F.col("hub.component")) & _alike(F.col("n"), F.col("hub.n"))
-    return entries.join(chosen, "key").where(apart).select(
-        F.least("set_id", "hub.set_id").alias("a"),
-        F.greatest("set_id", "hub.set_id").alias("b"),
-        (F.floor(F.least("n", "hub.n") / SPARE) + 1).alias("least"),
+    flips = [((i * _BASE) >> 1) & ((1 << 63) - 1) for i in range(HUBS)]
+    least = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).alias(f"h{i}") for i, x in enumerate(flips)]
+    hub = F.explode(F.array_distinct(F.array(*[F.col(f"h{i}").bitwiseXOR(F.lit(x)) for i, x in enumerate(flips)])))
+    chosen = entries.groupBy("key").agg(*least)
+    known = entries.select(F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component")).distinct()
+    apart = (F.col("component") != F.col("hub_component")) & _alike(F.col("n"), F.col("hub_n"))
+    return entries.join(chosen.select("key", hub.alias("hub")).join(known, "hub"), "key").where(apart).select(
+        F.least("set_id", "hub").alias("a"),
+        F.greatest("set_id", "hub").alias("b"),
+        (F.floor(F.least("n", "hub_n") / SPARE) + 1).alias("least"),
     )
 
 
@@ -334,9 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = stored(lists.join(wanted.select("set_id", "n"), "set_id").select("key", "set_id", "n"), "ngram_join")
     found = texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
     members = stored(found.select("set_id", "text").mapInPandas(_members, "set_id long, members binary"), "ngram_join")
-    links = proven
-    for turn in range(HUB_TURNS):
-        links = links.union(_checked(_hub_pairs(_open_entries(lists, links), turn), members))
+    links = proven.union(_checked(_hub_pairs(_open_entries(lists, proven)), members))
     groups = components(links.union(_checked(_open_pairs(_open_entries(lists, links)), members)))
 
     named = sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "component", "first_id")
