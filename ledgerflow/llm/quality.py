@@ -76,7 +76,8 @@ def fit(rows: DataFrame, prior: float, ridge: float = 1e-4, rounds: int = 12) ->
     ``rows`` has ``features`` and ``positive``; all rows together are the
     unlabelled text. The risk of taking bad text for good is estimated as that of
     all text less ``prior`` times that of the positives. Newton steps lower the
-    total risk, and a step that would take this estimate below zero is halved.
+    total risk, and a step that would take this estimate below zero, by more than
+    chance explains, is halved.
     """
     weights = np.zeros(_FEATURES)
     step = np.zeros(_FEATURES)
@@ -84,7 +85,8 @@ def fit(rows: DataFrame, prior: float, ridge: float = 1e-4, rounds: int = 12) ->
         good, every = _risk(rows, weights)
         if not good[0]:
             raise ValueError("no row is labelled positive")
-        if every[1] / every[0] < prior * good[1] / good[0]:
+        chance = good[0] ** -0.5 + every[0] ** -0.5
+        if every[1] / every[0] - prior * good[1] / good[0] < -chance:
             step = step / 2
             weights = weights - step
             continue
@@ -103,7 +105,8 @@ def estimated_prior(rows: DataFrame, weights: np.ndarray, bins: int = 1000) -> f
     """Share of good text among all rows, from the scores' distributions.
 
     Above any score, all text holds at least the share of the positives times the
-    prior. The tightest such bound, with a margin for chance, is the estimate.
+    prior. The estimate is the bound at the score where it is tightest after
+    adding a margin for chance.
     """
     score = F.aggregate(
         F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x
@@ -113,7 +116,9 @@ def estimated_prior(rows: DataFrame, weights: np.ndarray, bins: int = 1000) -> f
     good, every = np.cumsum(table.iloc[:, 1].to_numpy(float)), np.cumsum(table.iloc[:, 2].to_numpy(float))
     margin = np.sqrt(np.log(40) / 2 / good[-1]) + np.sqrt(np.log(40) / 2 / every[-1])
     share = good / good[-1]
-    return float(min(1.0, np.min((every / every[-1] + margin)[share > 0.1] / share[share > 0.1])))
+    all_text = every / every[-1]
+    best = np.argmin((all_text + margin) / np.maximum(share, 1e-9))
+    return float(min(1.0, all_text[best] / share[best]))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
