@@ -82,9 +82,9 @@ def schema_errors(df: DataFrame, contract=GOLD_CONTRACT) -> list[str]:
     errs = []
     for _, name, expected, typ, ok in schema_findings(df, contract):
         if typ is None:
-            errs.append(f"missing column: {name}")
+            errs.append(f"gold lacks {name} ({expected})")
         elif not ok:
-            errs.append(f"type mismatch on {name}: expected {expected}, got {typ}")
+            errs.append(f"{name} is stored as {typ} where {expected} is required")
     return errs
 
 
@@ -195,7 +195,7 @@ def quality_gate(
     for c in CRITICAL_COLUMNS:
         k = stats[f"nulls__{c}"]
         if k / n > max_rate:
-            null_errs.append(f"{c} has {k} nulls ({k / n:.2%})")
+            null_errs.append(f"{k} of {n} rows lack {c}; the limit is {max_rate:g} of all")
     if null_errs:
         return GateResult("failed", "null_rates", n, None, null_errs)
     rule_errs = [
