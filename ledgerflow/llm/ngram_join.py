@@ -10,6 +10,7 @@ way ends and the other begins is the cheapest one for the sizes at hand.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
@@ -28,8 +29,6 @@ LARGEST_SMALL = 12
 #: Shingles that are ordered by frequency instead of by hash. The order only
 #: decides how much work the join does, never what it finds.
 FREQUENT = 1 << 18
-#: One more list entry for so many shingles of a set.
-SPARE = 12
 #: Sets that all others of a list meet before the remaining pairs are looked at.
 HUBS = 8
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -136,15 +135,6 @@ def boundary(sizes: dict[int, int]) -> int:
     return min(range(LARGEST_SMALL + 1), key=cost)
 
 
-def _extra(n: int) -> int:
-    """Entries of a set beyond the one that every linked pair must share.
-
-    With ``k`` more entries each, linked sets share ``k`` more of them. So a set
-    with fewer shared entries has no links, and common lines alone make none.
-    """
-    return n // SPARE
-
-
 def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per text; the first of a batch also carries its frequent shingles."""
     for frame in frames:
@@ -163,39 +153,43 @@ def _entries(frequent: Broadcast, edge: int) -> Callable[[Iterator[pd.DataFrame]
     """Entries of the inverted lists, and subset keys, one row each.
 
     The last two bits of a key tell its kind: 0 a rare and 1 a frequent shingle,
-    2 a subset of the larger and 3 one of the smaller set.
+    2 a subset of the larger and 3 one of the smaller set. ``at`` is a shingle's
+    place in its set when all sets are ordered from rare to frequent.
     """
 
     def entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = frequent.value
+        known, counts = frequent.value
         for frame in frames:
-            names, keys, seen = [], [np.empty(0, np.int64)], set()
+            names, keys, places, seen = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)], set()
             for text in frame["text"]:
                 members = shingles(text)
                 n, name = len(members), _set_id(members)
                 if not n or name in seen:
                     continue
                 seen.add(name)
-                found = []
                 if 4 * n > 3 * edge:
-                    often = known[np.searchsorted(known[:-1], members)] == members
-                    length = n - -(-3 * n // 4) + 1 + _extra(n)
-                    rare = members[~often][:length]
-                    found = [rare & ~3, members[often][: length - len(rare)] & ~3 | 1]
+                    near = np.searchsorted(known[:-1], members)
+                    count = np.where(known[near] == members, counts[near], 0)
+                    first = np.argsort(count, kind="stable")[: n - -(-3 * n // 4) + 1]
+                    keys.append(members[first] & ~3 | (count[first] > 0))
+                    places.append(np.arange(len(first), dtype=np.int32))
+                    names += [name] * len(first)
                 if n <= edge:
-                    found.append(np.array([k & ~3 | 2 | smaller for k, smaller in subset_keys(members, edge)], np.int64))
-                keys += found
-                names += [name] * sum(map(len, found))
-            yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.array(names, np.int64)})
+                    found = [k & ~3 | 2 | smaller for k, smaller in subset_keys(members, edge)]
+                    keys.append(np.array(found, np.int64))
+                    places.append(np.zeros(len(found), np.int32))
+                    names += [name] * len(found)
+            yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.array(names, np.int64), "at": np.concatenate(places)})
 
     return entries
 
 
 def _linked(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    members = lru_cache(256)(shingles)
     for frame in pairs:
         keep = []
-        for a, b in zip(frame["members_a"], frame["members_b"]):
-            both = np.concatenate([np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)])
+        for a, b in zip(frame["text_a"], frame["text_b"]):
+            both = np.concatenate([members(a), members(b)])
             size = len(both)
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
@@ -203,11 +197,6 @@ def _linked(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[keep, ["a", "b"]]
 
 
-def _members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield pd.DataFrame({"set_id": frame["set_id"], "members": [shingles(t).tobytes() for t in frame["text"]]})
-
-
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): its smallest reachable node.
 
@@ -231,15 +220,21 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _alike(a: Column, b: Column) -> Column:
-    """Set sizes that allow a link at all."""
-    return (4 * a >= 3 * b) & (4 * b >= 3 * a)
+def _may_link(a: str, b: str) -> Column:
+    """Whether sets that meet in a list entry can be linked, if it is the first they share.
+
+    Linked sets share at least 3/7 of their summed sizes. So many shingles must
+    be left in both sets from the entry on.
+    """
+    shared = F.ceil((F.col(f"{a}.n") + F.col(f"{b}.n")) * 3 / 7)
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
+    return (F.col(f"{a}.component") != F.col(f"{b}.component")) & (left >= shared)
 
 
 def _open_entries(lists: DataFrame, links: DataFrame) -> DataFrame:
     """Entries of the lists whose sets are not all in one component yet."""
     known = components(links).select(F.col("node").alias("set_id"), "component")
-    placed = lists.join(known, "set_id", "left").select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    placed = lists.join(known, "set_id", "left").select("key", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return stored(placed.join(split.select("key"), "key", "left_semi"), "ngram_join")
 
@@ -253,40 +248,30 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     flips = [((i * _BASE) >> 1) & ((1 << 63) - 1) for i in range(HUBS)]
     least = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).alias(f"h{i}") for i, x in enumerate(flips)]
     hub = F.explode(F.array_distinct(F.array(*[F.col(f"h{i}").bitwiseXOR(F.lit(x)) for i, x in enumerate(flips)])))
-    chosen = entries.groupBy("key").agg(*least)
-    known = entries.select(F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component")).distinct()
-    apart = (F.col("component") != F.col("hub_component")) & _alike(F.col("n"), F.col("hub_n"))
-    return entries.join(chosen.select("key", hub.alias("hub")).join(known, "hub"), "key").where(apart).select(
-        F.least("set_id", "hub").alias("a"),
-        F.greatest("set_id", "hub").alias("b"),
-        (F.floor(F.least("n", "hub_n") / SPARE) + 1).alias("least"),
-    )
+    chosen = entries.groupBy("key").agg(*least).select("key", hub.alias("set_id"))
+    hubs = entries.join(chosen, ["key", "set_id"])
+    return _pairs(entries.alias("a").join(hubs.alias("b"), (F.col("a.key") == F.col("b.key")) & _may_link("a", "b")))
 
 
 def _open_pairs(entries: DataFrame) -> DataFrame:
-    """All pairs that share a list entry but are not yet in one component.
-
-    Sets share what their entries share, and at most the rest of one of them.
-    The entries that a linked pair needs therefore follow from its sizes.
-    """
-    a, b = entries.alias("a"), entries.alias("b")
+    """All pairs that may be linked but are not yet in one component."""
     meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
-    apart = (F.col("a.component") != F.col("b.component")) & _alike(F.col("a.n"), F.col("b.n"))
-    rest = lambda n: F.ceil(n * 3 / 4) - 1 - F.floor(n / SPARE)
-    least = F.ceil((F.col("a.n") + F.col("b.n")) * 3 / 7) - F.greatest(rest(F.col("a.n")), rest(F.col("b.n")))
-    return a.join(b, meet & apart).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), least.alias("least"))
+    return _pairs(entries.alias("a").join(entries.alias("b"), meet & _may_link("a", "b")))
 
 
-def _checked(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough.
+def _pairs(met: DataFrame) -> DataFrame:
+    a, b = F.col("a.set_id"), F.col("b.set_id")
+    return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
-    ``pairs`` has a row for each entry that two sets share. Pairs with fewer than
-    ``least`` of them are left out.
-    """
-    a = members.select(F.col("set_id").alias("a"), F.col("members").alias("members_a"))
-    b = members.select(F.col("set_id").alias("b"), F.col("members").alias("members_b"))
-    met = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("entries"), F.first("least").alias("least"))
-    pairs = stored(met.where(F.col("entries") >= F.col("least")).select("a", "b"), "ngram_join")
+
+def _checked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
+    pairs = stored(pairs, "ngram_join")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = sets.join(met, "set_id").select("set_id", "row_key")
+    found = stored(texts.join(wanted, "row_key").dropDuplicates(["set_id"]).select("set_id", "text"), "ngram_join")
+    a = found.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
+    b = found.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
     return stored(pairs.join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long"), "ngram_join")
 
 
@@ -313,16 +298,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counts = described.where("common is not null").select(F.explode(F.arrays_zip("common", "count")).alias("c"))
     top = counts.groupBy("c.common").agg(F.sum("c.count").alias("count")).orderBy(F.desc("count"), "common").limit(FREQUENT)
     # The largest long closes the list, so that every search in it ends at an entry.
-    frequent = spark.sparkContext.broadcast(np.array([*top.agg(F.sort_array(F.collect_list("common"))).first()[0], (1 << 63) - 1]))
+    most = [*sorted((r["common"], r["count"]) for r in top.collect()), ((1 << 63) - 1, 0)]
+    frequent = spark.sparkContext.broadcast(tuple(np.array(most, np.int64).T.copy()))
     small = sets.where(F.col("n") <= LARGEST_SMALL * 4 // 3).groupBy("n").count().collect()
     edge = boundary({r["n"]: r["count"] for r in small})
 
-    entries = texts.select("text").mapInPandas(_entries(frequent, edge), "key long, set_id long")
+    entries = texts.select("text").mapInPandas(_entries(frequent, edge), "key long, set_id long, at int")
     kind = F.col("key").bitwiseAND(3)
     # Entries of the other kinds can be in very long lists: they all stay, each in a window of its own.
     alone = Window.partitionBy("key", "apart")
     met = entries.withColumn("apart", F.when(kind > 0, F.col("set_id"))).select(
-        "key", "set_id", kind.alias("kind"), F.min("set_id").over(alone).alias("low"), F.max("set_id").over(alone).alias("high")
+        "key", "set_id", "at", kind.alias("kind"), F.min("set_id").over(alone).alias("low"), F.max("set_id").over(alone).alias("high")
     )
     shared = stored(met.where("kind > 0 or low < high").drop("low", "high"), "ngram_join")
     subsets, lists = shared.where("kind >= 2"), shared.where("kind < 2")
@@ -330,13 +316,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     proven = subsets.withColumn("key", F.col("key").bitwiseAND(~1)).join(firsts, "key").where("set_id != b")
     proven = stored(proven.select(F.col("set_id").alias("a"), "b").distinct(), "ngram_join")
 
-    enough = F.col("entries") > F.floor(F.ceil(F.col("n") * 3 / 4) / SPARE)
-    wanted = stored(lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("entries")).join(sets, "set_id").where(enough).select("set_id", "n", "row_key"), "ngram_join")
-    lists = stored(lists.join(wanted.select("set_id", "n"), "set_id").select("key", "set_id", "n"), "ngram_join")
-    found = texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
-    members = stored(found.select("set_id", "text").mapInPandas(_members, "set_id long, members binary"), "ngram_join")
-    links = proven.union(_checked(_hub_pairs(_open_entries(lists, proven)), members))
-    groups = components(links.union(_checked(_open_pairs(_open_entries(lists, links)), members)))
+    lists = stored(lists.join(sets, "set_id").select("key", "set_id", "n", "at"), "ngram_join")
+    links = proven.union(_checked(_hub_pairs(_open_entries(lists, proven)), sets, texts))
+    groups = components(links.union(_checked(_open_pairs(_open_entries(lists, links)), sets, texts)))
 
     named = sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "component", "first_id")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
