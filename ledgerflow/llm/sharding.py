@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import numbered
+from ledgerflow.llm.tables import stored
 
 
 def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
@@ -57,7 +57,8 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     groups are the 65,536 ranges of the text's CRC-32: equal texts stay in one
     shard, and the driver sees at most one size per range. Null texts count as
     empty and stay together. ``slot`` numbers a shard's documents from 0,
-    repeated rows included. Columns of ``docs`` with the new names are replaced.
+    repeated rows included, in the order in which Spark reads them. Columns of
+    ``docs`` with the new names are replaced.
     """
     made = ("size", "text_crc32", "shard", "slot")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
@@ -70,16 +71,20 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     shard = F.lit(0)
     for cut in minimax_cuts(sizes, shards):
         shard = shard + (group >= cut).cast("int")
-    order = [F.col(c) for c in ("shard", "doc_id", "text_crc32", "__row")]
-    placed = numbered(
-        hashed.withColumn("shard", shard).withColumn("__row", F.monotonically_increasing_id()),
-        order,
-        "__index",
+    # Texts stay where they are: each task numbers its own rows, shard by shard.
+    placed = stored(
+        hashed.withColumn("shard", shard)
+        .sortWithinPartitions("shard", "text_crc32", "doc_id")
+        .withColumn("__at", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__at", 33)),
+        "sharding",
     )
-    starts = placed.groupBy("shard").agg(F.min("__index").alias("__first"))
+    runs = placed.groupBy("shard", "__part").agg(F.count(F.lit(1)).alias("rows"), F.min("__at").alias("first"))
+    earlier = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("shard", "__part", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("__start"))
     return (
-        placed.join(F.broadcast(starts), "shard")
-        .withColumn("slot", F.col("__index") - F.col("__first"))
+        placed.join(starts, ["shard", "__part"])
+        .withColumn("slot", F.col("__at") + F.col("__start"))
         .select(*[F.col(f"`{c}`") for c in docs.columns if c not in made], *made)
     )
 
