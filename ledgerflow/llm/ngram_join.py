@@ -30,7 +30,7 @@ LARGEST_SMALL = 12
 #: decides how much work the join does, never what it finds.
 FREQUENT = 1 << 18
 #: Sets that all others of a list meet before the remaining pairs are looked at.
-HUBS = 8
+HUBS = 2
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
