@@ -1,4 +1,4 @@
-"""Find benchmark questions in a corpus, also with other numbers and names."""
+"""Find benchmark questions in a corpus, also edited or with other numbers and names."""
 
 from __future__ import annotations
 
@@ -17,93 +17,115 @@ _SPACE = r"[\x20\x09-\x0D]+"
 BROADCAST_WINDOWS = 2_000_000
 
 
-def words(text: Column) -> Column:
-    """Words that hold a letter or digit, as written."""
-    return F.filter(F.split(text, _SPACE), lambda w: w.rlike(r"[\p{L}\p{N}]"))
+def readings(text: Column) -> Column:
+    """Three arrays with one entry for each word that holds a letter or digit.
+
+    First the unpunctuated words in lower case; then the same with ``#`` for
+    numbers and ``@`` for units after them; then also with ``^`` for a capital
+    letter and the letters that follow it. Only the last depends on the case.
+    """
+    plain = F.regexp_replace(text, r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")
+    amounts = F.regexp_replace(plain, r"\p{N}+", "#")
+    amounts = F.regexp_replace(amounts, rf"(?i)#({_SPACE})(?:{UNITS})(?![^\x20\x09-\x0D])", "#$1@")
+    names = F.regexp_replace(amounts, r"\p{Lu}\p{L}*", "^")
+    return F.array(*[F.array_remove(F.split(F.lower(x), _SPACE), "") for x in (plain, amounts, names)])
+
+
+def _starts(size: Column, width: int | Column) -> Column:
+    last = size - width
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def template(text: Column) -> Column:
-    """One entry for each of ``words``: the word, with placeholders, unpunctuated.
+def _windows(text: Column, widths: list[int], said: bool = False) -> Column:
+    """Place and hash of every different reading of the windows at every word.
 
-    Numbers become ``#``, units after them ``@``, and a capital letter with the
-    letters that follow it becomes ``^``.
+    ``said`` adds the words of the window.
     """
-    plain = F.regexp_replace(text, r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")
-    plain = F.regexp_replace(plain, r"\p{N}+", "#")
-    plain = F.regexp_replace(plain, rf"#({_SPACE})(?:{UNITS})(?![^\x20\x09-\x0D])", "#$1@")
-    plain = F.regexp_replace(plain, r"\p{Lu}\p{L}*", "^")
-    return F.array_remove(F.split(plain, _SPACE), "")
 
+    def windows(read: Column) -> Column:
+        def every(width: int) -> Column:
+            def at(i: Column) -> Column:
+                hashes = F.array(F.xxhash64(F.slice(read[2], i + 1, F.lit(width))))
+                more = [F.slice(read[0], i + 1, F.lit(width)).alias("said")] if said else []
+                return F.transform(hashes, lambda h: F.struct(i.alias("place"), h.alias("window"), *more))
 
-def _windows(parts: Column, width: int, step: int) -> Column:
-    """Start and hash of a window of ``width`` entries at every ``step``-th entry."""
+            return F.flatten(F.transform(_starts(F.size(read[0]), width), at))
 
-    def windows(known: Column) -> Column:
-        last = F.size(known) - width
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(known, i + 1, F.lit(width))).alias("window")))
+        return F.concat(*[every(width) for width in widths])
 
-    return given(parts, windows)
+    return given(readings(text), windows)
 
 
-def contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = 6, step: int = 3, covered: float = 0.5, consistent: float = 0.8
-) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered: float = 0.5, consistent: float = 0.8) -> DataFrame:
     """Places where ``docs`` repeat an item of ``benchmark`` (item_id, text).
 
-    Both sides become templates, and equal windows of ``width`` words meet in a
-    hash join. An item has a window at every word, a document at every ``step``-th
-    one: that finds every run of ``width + step - 1`` words. Windows in which
-    placeholders are the majority do not count. Matches at the same distance form
-    one occurrence. It is reported if it has the share ``covered`` of the windows
-    that a full copy would have, and if its slots fit:
-    each name or number of the item must stand for one value throughout, in at
-    least the share ``consistent`` of the slots.
+    Windows of ``width`` words meet in a hash join, with placeholders for
+    names and numbers. They must be literal for at least half.
+    A first pass finds the documents with a match, a second one the words matched.
+
+    Matches at one distance from the item form a piece. In a piece each name or
+    number of the item must stand for one value, in at least the share
+    ``consistent`` of the slots. Pieces whose distances differ by less than the
+    item's length, as after inserted or missing words, form an occurrence. It
+    is reported if its pieces hold the share ``covered`` of the item's words.
 
     Returns (doc_id, text_key, item_id, start, windows, verbatim), with the
-    text's xxhash64 and the word at which the item starts (negative if its
-    beginning is cut off). ``verbatim`` tells that no slot was changed. Repeated
-    rows are reported once. Null texts and items of under ``width + step - 1``
-    words match nothing.
+    text's xxhash64, the word at which the item starts by its longest piece
+    (negative if its beginning is cut off) and the item's windows found.
+    ``verbatim`` tells that no slot was changed. Repeated rows are reported once.
+    Texts without words match nothing.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    parts = benchmark.select("item_id", words(F.col("text")).alias("item"), template(F.col("text")).alias("parts"))
-    parts = stored(parts.where(F.size("parts") >= width + step - 1).distinct(), "decontamination")
-    spread = parts.select("item_id", "parts", F.inline(_windows(F.col("parts"), width, 1)))
-    literal = F.filter(F.slice("parts", F.col("at") + 1, F.lit(width)), lambda w: ~w.isin("#", "@", "^"))
-    asked = stored(spread.where(F.size(literal) * 2 >= width).select("item_id", "at", "window").distinct(), "decontamination")
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
+    parts = benchmark.select("item_id", readings(F.col("text")).alias("read")).withColumn("n", F.size(F.col("read")[0]))
+    parts = stored(parts.where(F.col("n") >= width).withColumn("width", F.lit(width)).distinct(), "decontamination")
+    spread = parts.select("item_id", "n", "width", "read", F.explode(_starts(F.col("n"), F.col("width"))).alias("at"))
+    spread = spread.select("item_id", "n", "width", "at", F.posexplode(F.transform("read", lambda r: F.slice(r, F.col("at") + 1, F.col("width")))).alias("reading", "part"))
+    literal = F.size(F.filter("part", lambda w: ~w.isin("#", "@", "^")))
+    spread = spread.where((F.col("reading") == 2) & (literal * 2 >= F.col("width")))
+    asked = stored(spread.select("item_id", "n", "at", F.xxhash64("part").alias("window")).distinct(), "decontamination")
+    keys = asked.select("window").distinct()
     if asked.count() <= BROADCAST_WINDOWS:
-        asked = F.broadcast(asked)
+        asked, keys = F.broadcast(asked), F.broadcast(keys)
+    widths = sorted(r.width for r in parts.select("width").distinct().collect()) or [width]
 
     # The outer form keeps Spark from computing the windows once more to filter empty ones.
-    windows = texts.select("doc_id", "text_key", F.explode_outer(_windows(template(F.col("text")), width, step)).alias("w"))
-    windows = windows.select("doc_id", "text_key", F.col("w.at").alias("place"), "w.window")
-    shift = (F.col("place") - F.col("at")).alias("start")
-    hits = windows.join(asked, "window").groupBy("doc_id", "text_key", "item_id", shift).agg(F.count_distinct("at").alias("windows"))
-    enough = stored(hits.join(sizes, "item_id").where(F.col("windows") >= F.greatest(F.floor(covered * F.col("n") / step), F.lit(1))).drop("n"), "decontamination")
-
-    found = enough.alias("e").join(
-        texts.alias("t"),
-        F.col("e.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("e.text_key") == F.col("t.text_key")),
-    ).select("e.*", words(F.col("t.text")).alias("found"))
-    same_place = F.slice("found", F.greatest("start", F.lit(0)) + 1, F.size("item") + F.least("start", F.lit(0)))
-    item = F.slice("item", 1 - F.least("start", F.lit(0)), F.size("item"))
-    kinds = F.slice("parts", 1 - F.least("start", F.lit(0)), F.size("item"))
-    bare = lambda w: F.regexp_replace(w, r"[^\p{L}\p{N}]+", "")
+    seen = texts.select("doc_id", "text_key", F.explode_outer(_windows(F.col("text"), widths)).alias("w"))
+    seen = seen.select("doc_id", "text_key", F.col("w.window").alias("window")).join(keys, "window", "left_semi")
+    seen = stored(seen.select("doc_id", "text_key").distinct(), "decontamination").alias("s")
+    same = F.col("t.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("t.text_key") == F.col("s.text_key"))
+    near = texts.alias("t").join(seen, same, "left_semi")
+    near = near.select("doc_id", "text_key", F.explode_outer(_windows(F.col("text"), widths, said=True)).alias("w"))
+    hits = near.select("doc_id", "text_key", "w.*").join(asked, "window")
+
+    place = ["doc_id", "text_key", "item_id", "n"]
+    pieces = hits.groupBy(*place, (F.col("place") - F.col("at")).alias("start")).agg(F.collect_set(F.struct("at", "said")).alias("hits"))
+    pairs = F.array_distinct(F.flatten(F.transform(
+        "hits", lambda h: F.transform(h.said, lambda w, j: F.struct((h.at + j).alias("at"), w.alias("found")))
+    )))
     slots = F.transform(
-        F.filter(F.arrays_zip(kinds.alias("kind"), item.alias("asked"), same_place.alias("found")),
-                 lambda x: x.kind.isin("#", "@", "^") & x.found.isNotNull()),
-        lambda x: F.struct(bare(x.asked).alias("asked"), bare(x.found).alias("found")),
+        F.filter("pairs", lambda x: F.col("read")[2][x.at].isin("#", "@", "^")),
+        lambda x: F.struct(F.col("read")[0][x.at].alias("asked"), x.found.alias("found")),
+    )
+    extra = F.size(F.array_distinct("slots")) - F.size(F.array_distinct("slots.asked"))
+    pieces = pieces.withColumn("pairs", pairs).join(parts.select("item_id", "n", "read"), ["item_id", "n"]).withColumn("slots", slots)
+    pieces = pieces.where(extra <= (1 - consistent) * F.size("slots")).select(
+        *place, "start", F.col("hits.at").alias("ats"), F.col("pairs.at").alias("held"),
+        F.forall("slots", lambda x: x.asked == x.found).alias("verbatim"),
+    )
+
+    # Each piece enters two overlapping ranges of distances, so that close ones share a range.
+    cell = F.floor(F.col("start") / F.col("n"))
+    both = pieces.withColumn("cell", F.explode(F.array(cell - 1, cell)))
+    union = lambda name: F.size(F.array_distinct(F.flatten(F.collect_list(name))))
+    found = both.groupBy(*place, "cell").agg(
+        union("held").alias("held"), union("ats").alias("windows"), F.bool_and("verbatim").alias("verbatim"),
+        F.max_by("start", F.struct(F.size("held"), -F.col("start"))).alias("start"),
     )
-    pairs = F.array_distinct("slots")
-    extra = F.size(pairs) - F.size(F.array_distinct(F.transform("slots", lambda x: x.asked)))
+    least = F.ceil(covered * F.col("n"))
     return (
-        found.join(parts, "item_id").withColumn("slots", slots)
-        .where(extra <= (1 - consistent) * F.size("slots"))
-        .withColumn("verbatim", F.forall("slots", lambda x: x.asked == x.found))
-        .select("doc_id", "text_key", "item_id", "start", "windows", "verbatim")
-        .distinct()
+        found.where(F.col("held") >= least)
+        .groupBy("doc_id", "text_key", "item_id", "start")
+        .agg(F.max("windows").cast("long").alias("windows"), F.bool_or("verbatim").alias("verbatim"))
     )
 
 

@@ -169,6 +169,19 @@ def test_changed_questions_are_found(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False)}
 
 
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_questions_with_inserted_or_missing_words_are_found(spark):
+    # Made-up question; the copies are edited on purpose.
+    item = "the old baker sells warm bread near a quiet harbour while his Daughter counts coins".split()
+    texts = [item[:7] + item[8:], item[:7] + ["very", "fresh"] + item[7:], item[:11] + ["Mary", "Ann"] + item[12:], item[:6]]
+    assert leaks(spark, [" ".join(["so", "then", *t, "and", "more"]) for t in texts], [" ".join(item)]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_damage_is_located(spark):
     # Made-up archive records; the replica is damaged on purpose.
     records = spark.range(400).selectExpr("id % 3 AS file", "id * 100000 AS offset", "concat('text ', id) AS body")
