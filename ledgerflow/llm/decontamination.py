@@ -45,7 +45,7 @@ def _windows(text: Column, widths: list[int], said: bool = False) -> Column:
     def windows(read: Column) -> Column:
         def every(width: int) -> Column:
             def at(i: Column) -> Column:
-                hashes = F.array(F.xxhash64(F.slice(read[2], i + 1, F.lit(width))))
+                hashes = F.array_distinct(F.transform(read, lambda r: F.xxhash64(F.slice(r, i + 1, F.lit(width)))))
                 more = [F.slice(read[0], i + 1, F.lit(width)).alias("said")] if said else []
                 return F.transform(hashes, lambda h: F.struct(i.alias("place"), h.alias("window"), *more))
 
@@ -59,8 +59,9 @@ def _windows(text: Column, widths: list[int], said: bool = False) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered: float = 0.5, consistent: float = 0.8) -> DataFrame:
     """Places where ``docs`` repeat an item of ``benchmark`` (item_id, text).
 
-    Windows of ``width`` words meet in a hash join, with placeholders for
-    names and numbers. They must be literal for at least half.
+    Windows of ``width`` words meet in a hash join, in each of their ``readings``;
+    those with placeholders must be literal for at least half. Items of under
+    ``2 * width`` words have windows of ``width - 1`` words, or of the whole item.
     A first pass finds the documents with a match, a second one the words matched.
 
     Matches at one distance from the item form a piece. In a piece each name or
@@ -77,11 +78,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered:
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     parts = benchmark.select("item_id", readings(F.col("text")).alias("read")).withColumn("n", F.size(F.col("read")[0]))
-    parts = stored(parts.where(F.col("n") >= width).withColumn("width", F.lit(width)).distinct(), "decontamination")
+    size = F.when(F.col("n") >= 2 * width, width).otherwise(F.least("n", F.lit(width - 1)))
+    parts = stored(parts.where("n > 0").withColumn("width", size).distinct(), "decontamination")
     spread = parts.select("item_id", "n", "width", "read", F.explode(_starts(F.col("n"), F.col("width"))).alias("at"))
     spread = spread.select("item_id", "n", "width", "at", F.posexplode(F.transform("read", lambda r: F.slice(r, F.col("at") + 1, F.col("width")))).alias("reading", "part"))
     literal = F.size(F.filter("part", lambda w: ~w.isin("#", "@", "^")))
-    spread = spread.where((F.col("reading") == 2) & (literal * 2 >= F.col("width")))
+    spread = spread.where((F.col("reading") == 0) | (literal * 2 >= F.col("width")))
     asked = stored(spread.select("item_id", "n", "at", F.xxhash64("part").alias("window")).distinct(), "decontamination")
     keys = asked.select("window").distinct()
     if asked.count() <= BROADCAST_WINDOWS:

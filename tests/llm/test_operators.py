@@ -182,6 +182,13 @@ def test_questions_with_inserted_or_missing_words_are_found(spark):
     assert leaks(spark, [" ".join(["so", "then", *t, "and", "more"]) for t in texts], [" ".join(item)]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_short_questions_lists_and_other_cases_are_found(spark):
+    # Made-up questions.
+    items = ["Who wrote Hamlet?", "12 + 35 + 7 = 54", "Name Anna Bob Carl Dora Emil Fritz Gina Hans", "Why do large grey cats sleep under Old Wooden Tables in Summer"]
+    texts = [f"well, {change(i)} so" for i in items for change in (str, str.lower, str.upper)]
+    assert leaks(spark, [*texts, "9 + 35 + 7 = 51", "who wrote it"], items) == {(3 * i + j, i) for i in range(4) for j in range(3)}
+
+
 def test_damage_is_located(spark):
     # Made-up archive records; the replica is damaged on purpose.
     records = spark.range(400).selectExpr("id % 3 AS file", "id * 100000 AS offset", "concat('text ', id) AS body")
