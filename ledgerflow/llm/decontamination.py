@@ -68,7 +68,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered:
     number of the item must stand for one value, in at least the share
     ``consistent`` of the slots. Pieces whose distances differ by less than the
     item's length, as after inserted or missing words, form an occurrence. It
-    is reported if its pieces hold the share ``covered`` of the item's words.
+    is reported if its pieces hold the share ``covered`` of the item's words, and
+    ``width + 2`` words or the whole item at least, so that a common phrase is not
+    enough.
 
     Returns (doc_id, text_key, item_id, start, windows, verbatim), with the
     text's xxhash64, the word at which the item starts by its longest piece
@@ -123,7 +125,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered:
         union("held").alias("held"), union("ats").alias("windows"), F.bool_and("verbatim").alias("verbatim"),
         F.max_by("start", F.struct(F.size("held"), -F.col("start"))).alias("start"),
     )
-    least = F.ceil(covered * F.col("n"))
+    least = F.greatest(F.ceil(covered * F.col("n")), F.least("n", F.lit(width + 2)))
     return (
         found.where(F.col("held") >= least)
         .groupBy("doc_id", "text_key", "item_id", "start")

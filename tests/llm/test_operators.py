@@ -189,6 +189,12 @@ def test_short_questions_lists_and_other_cases_are_found(spark):
     assert leaks(spark, [*texts, "9 + 35 + 7 = 51", "who wrote it"], items) == {(3 * i + j, i) for i in range(4) for j in range(3)}
 
 
+def test_a_common_phrase_is_no_copy(spark):
+    # Made-up questions that share six words with the text.
+    items = ["at the end of the day who closes the shop", "who sings at the end of the day", "at the end of the day which of them goes home to sleep"]
+    assert leaks(spark, ["they were tired at the end of the day but happy"], items) == set()
+
+
 def test_damage_is_located(spark):
     # Made-up archive records; the replica is damaged on purpose.
     records = spark.range(400).selectExpr("id % 3 AS file", "id * 100000 AS offset", "concat('text ', id) AS body")
