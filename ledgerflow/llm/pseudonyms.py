@@ -9,17 +9,28 @@ from ledgerflow.llm.tables import given
 
 _ROUNDS = 10
 
-#: Card numbers, IPv4 addresses, international phone numbers, and dates as
-#: year-month-day or day, month, year. What matches is validated afterwards.
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+_DATE = r"\d{4}-\d{2}-\d{2}(?![\d-])|\d{2}[./]\d{2}[./]\d{4}(?!\d)"
+#: Three, three and four digits, or groups after a leading zero.
+_NATIONAL = (
+    r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ -]?\d)"
+    r"|(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,4}(?![ -]?\d)"
+)
+#: Usual groups of a card number.
+_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+#: Card numbers, IPv4 addresses, phone numbers, and dates as year-month-day or
+#: day, month, year. What matches is validated afterwards. A card number may
+#: have further digits behind it, but no short groups before it and no other value.
 PERSONAL = (
     r"(?<![\w.+-])(?:"
-    r"\d{1,3}(?:\.\d{1,3}){3}(?![.\d])"
-    r"|\d{4}-\d{2}-\d{2}(?![\d-])"
-    r"|\d{2}[./]\d{2}[./]\d{4}(?!\d)"
+    rf"{_ADDRESS}|{_DATE}"
     r"|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\d)"
-    r"|\d(?:[ -]?\d){12,18}(?!\d)"
+    rf"|(?!(?:\d{{1,3}}[ -]){{1,6}}{_CARD})(?:{_NATIONAL}"
+    rf"|\d(?:(?! (?:{_ADDRESS}|{_DATE}|{_NATIONAL}))[ -]?\d){{12,18}}(?!\d))"
     r")"
 )
+#: Lengths of card numbers, the usual ones first.
+_CARD_LENGTHS = (16, 15, 14, 19, 18, 17, 13)
 
 
 def _keyed(key: str, *values: Column) -> Column:
@@ -86,23 +97,28 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Null unless the check digit is right."""
+    """Null unless a check digit is right, at the end or before another group of digits."""
+    payload = lambda number: F.regexp_replace(F.left(number, F.length(number) - 1), r"\D", "")
+    starts = F.array(*[F.regexp_extract(value, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in _CARD_LENGTHS])
+    right = F.filter(starts, lambda x: (x != "") & given(payload(x), lambda p: F.right(x, F.lit(1)) == luhn_digit(p)))
 
-    def replaced(payload: Column) -> Column:
-        new = given(_permuted_digits(payload, key), lambda p: F.concat(p, luhn_digit(p)))
-        right = F.right(value, F.lit(1)) == luhn_digit(payload)
-        return F.when(right, given(new, lambda digits: _refilled(value, digits)))
+    def replaced(number: Column) -> Column:
+        new = given(_permuted_digits(payload(number), key), lambda p: F.concat(p, luhn_digit(p)))
+        rest = F.substring(value, F.length(number) + 1, F.length(value))
+        return F.when(number.isNotNull(), F.concat(given(new, lambda digits: _refilled(number, digits)), rest))
 
-    return given(F.regexp_replace(F.left(value, F.length(value) - 1), r"\D", ""), replaced)
+    return given(F.get(right, F.lit(0)), replaced)
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keeps the country code: 1 or 7, otherwise two digits."""
+    """Keeps the country code (1 or 7, otherwise two digits) or the leading zero."""
     digits = _digits(value)
-    code = F.when(digits.rlike("^[17]"), 1).otherwise(2)
+    national = F.when(digits.startswith("0") | (F.length(digits) == 11), 1).otherwise(0)
+    code = F.when(~value.startswith("+"), national).when(digits.rlike("^[17]"), 1).otherwise(2)
     subscriber = F.substring(digits, code + 1, F.length(digits) - code)
     new = F.concat(F.left(digits, code), _permuted_digits(subscriber, key))
-    return F.when(F.length(digits).between(8, 15), given(new, lambda d: _refilled(value, d)))
+    least = F.when(value.startswith("+"), 8).otherwise(9)
+    return F.when(F.length(digits).between(least, 15), given(new, lambda d: _refilled(value, d)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -137,7 +153,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, "dd/MM/yyyy", key))
-        .when(value.startswith("+"), _phone(value, key))
+        .when(value.startswith("+") | (F.length(_digits(value)) < 13), _phone(value, key))
         .otherwise(_card(value, key))
     )
 

@@ -159,6 +159,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pairs.distinct().count() == 35
 
 
+def test_numbers_are_found_whatever_stands_next_to_them(spark):
+    # Made-up numbers; the card number has a right check digit.
+    card, spaced = "4539578763621486", "4539 5787 6362 1486"
+    texts = [f"{card}", f"{card} 12/27", f"{spaced} 123", f"12 {card}", f"123 {spaced}", f"{card} 12.05.2024", "at 10.0.0.1.", "at 10.0.0.1.5",
+             "(743) 555-3824", "+1 743 555 3824", "743-555-3824", "020 7946 0958", f"{card} 743-555-3824"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(pseudonyms.pseudonymise(docs, "k").collect())
+    assert [r.replaced for r in rows] == [1, 1, 1, 1, 1, 2, 1, 0, 1, 1, 1, 1, 2]
+    new = rows[0].text
+    assert new != card and rows[1].text == f"{new} 12/27" and rows[3].text == f"12 {new}"
+    assert rows[2].text.replace(" ", "") == f"{new}123" and rows[4].text.replace(" ", "") == f"123{new}"
+    assert re.fullmatch(r"at \d+\.\d+\.\d+\.\d+\.", rows[6].text) and rows[6].text != texts[6]
+    phones = [re.sub(r"\D", "", rows[i].text)[-10:] for i in (8, 9, 10)]
+    assert len(set(phones)) == 1 and phones[0] != "7435553824" and rows[11].text != texts[11]
+
+
 def test_changed_questions_are_found(spark):
     # Made-up question and variants.
     item = "Anna buys 12 kg of red apples and gives 5 of them to her brother who eats 3"
