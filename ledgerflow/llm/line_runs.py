@@ -7,46 +7,55 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import given, stored
+from ledgerflow.llm.tables import given, stored, word_count
 
 
-def _windows(lines: Column, run: int) -> Column:
-    """Every window of ``run`` lines: its start, its smallest line hash, its hash."""
+def _windows(lines: Column, run: int, long: int) -> Column:
+    """Windows of ``run`` lines, and shorter ones of at least ``long`` words.
 
-    def windows(hashes: Column) -> Column:
-        def window(at: Column) -> Column:
-            part = F.slice(hashes, at + 1, F.lit(run))
-            return F.struct(at.alias("start"), F.array_min(part).alias("mark"), F.xxhash64(part).alias("run"))
+    Each has its start, its number of lines, its smallest line hash and its hash.
+    """
+
+    def windows(known: Column) -> Column:
+        def every(size: int) -> Column:
+            def window(at: Column) -> Column:
+                part = F.slice(known.hash, at + 1, F.lit(size))
+                return F.struct(at.alias("start"), F.lit(size).alias("size"), F.array_min(part).alias("mark"), F.xxhash64(part).alias("run"))
+
+            def enough(at: Column) -> Column:
+                return F.aggregate(F.slice(known.words, at + 1, F.lit(size)), F.lit(0).cast("long"), lambda x, y: x + y) >= long
+
+            last = F.size(known.hash) - size
+            starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+            return F.transform(starts if size == run else F.filter(starts, enough), window)
+
+        return F.concat(*[every(size) for size in range(1, run + 1)])
 
-        last = F.size(hashes) - run
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, window)
+    hashes, words = F.transform(lines, lambda x: F.xxhash64(x)), F.transform(lines, word_count)
+    return given(F.struct(hashes.alias("hash"), words.alias("words")), windows)
 
-    return given(F.transform(lines, lambda x: F.xxhash64(x)), windows)
 
+def _remaining(text: Column, repeated: Column) -> Column:
+    """The text without the lines at these places, blank lines not counted."""
 
-def _remaining(run: int):
     @F.pandas_udf("text string, lines_removed int")
-    def remaining(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def remaining(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         out = []
-        for text, at in zip(texts, starts):
+        for text, at in zip(texts, places):
             if at is None:
                 out.append((text, 0))
                 continue
             lines = text.split("\n")
             filled = np.flatnonzero([bool(x.strip(" ")) for x in lines])
-            drop = np.zeros(len(filled) + run, bool)
-            for i in range(run):
-                drop[np.asarray(at) + i] = True
-            gone = set(filled[drop[: len(filled)]].tolist())
+            gone = set(filled[np.asarray(at)].tolist())
             out.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
         return pd.DataFrame(out, columns=["text", "lines_removed"])
 
-    return remaining
+    return remaining(text, repeated)
 
 
-def drop_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
-    """Delete every run of at least ``run`` lines that occurs earlier.
+def drop_repeated_runs(docs: DataFrame, run: int = 3, long: int = 50) -> DataFrame:
+    """Delete every run of at least ``run`` lines, or ``long`` words, that occurs earlier.
 
     Earlier means a smaller doc_id (null first), or further up in the same
     text. Winnowing marks each window of ``run`` lines by its smallest line
@@ -60,9 +69,9 @@ def drop_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
     """
     docs = docs.withColumn("__text", F.xxhash64("text"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) > 0)
-    spread = docs.select("doc_id", "__text", F.explode_outer(_windows(lines, run)).alias("w")).where("w.start >= 0")
+    spread = docs.select("doc_id", "__text", F.explode_outer(_windows(lines, run, long)).alias("w")).where("w.start >= 0")
     place = F.struct("doc_id", "__text", F.col("w.start").alias("start"))
-    windows = stored(spread.select(place.alias("place"), "w.mark", "w.run"), "line_runs")
+    windows = stored(spread.select(place.alias("place"), "w.size", "w.mark", "w.run"), "line_runs")
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
         ends = rows.groupBy(key).agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -71,11 +80,11 @@ def drop_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
     marked = windows.join(repeated(windows, "mark").select("mark"), "mark", "left_semi")
     later = marked.join(repeated(marked, "run"), "run").where("place > first")
     starts = later.groupBy(F.col("place.doc_id"), F.col("place.__text")).agg(
-        F.collect_set("place.start").alias("__starts")
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("place.start", F.col("place.start") + F.col("size") - 1)))).alias("__repeated")
     )
     same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.__text") == F.col("s.__text"))
     joined = docs.alias("d").join(starts.alias("s"), same, "left")
-    cut = joined.select("d.*", _remaining(run)(F.col("d.text"), F.col("__starts")).alias("__cut"))
+    cut = joined.select("d.*", _remaining(F.col("d.text"), F.col("__repeated")).alias("__cut"))
     kept = [F.col("__cut.text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("__text", "lines_removed")]
     return cut.select(*kept, "__cut.lines_removed")
 

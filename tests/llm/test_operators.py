@@ -145,6 +145,13 @@ def test_later_line_runs_go(spark):
     )
 
 
+def test_long_lines_go_without_a_run(spark):
+    one, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 60), ("b", 30), ("c", 30)))
+    texts = [(1, f"{one}\n{half}\n{other}"), (2, one), (3, f"x\n\n{half}\n{other}"), (4, half), (5, f"{one}\ny")]
+    found = line_runs.drop_repeated_runs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {1: (texts[0][1], 0), 2: ("", 1), 3: ("x\n", 2), 4: (half, 0), 5: ("y", 1)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up numbers; the first card number has a right check digit.
     texts = [(1, "pay 4539578763621486, born 2024-02-29"), (2, "4539 5787 6362 1486 or 4539578763621487"), (3, None), (4, "at 10.0.0.999")]
