@@ -58,10 +58,9 @@ def drop_repeated_runs(docs: DataFrame, run: int = 3, long: int = 50) -> DataFra
     """Delete every run of at least ``run`` lines, or ``long`` words, that occurs earlier.
 
     Earlier means a smaller doc_id (null first), or further up in the same
-    text. Winnowing marks each window of ``run`` lines by its smallest line
-    hash, so equal runs carry equal marks. Only marks found at two places or
-    more are followed up: all windows around them are compared with their
-    first occurrence, which extends a match up and down as far as it goes.
+    text. Every window of lines is hashed and compared with its first occurrence,
+    so overlapping windows cover a repeated run as far as it goes. Windows whose
+    smallest line hash occurs nowhere else are left out before that.
     Lines are compared exactly; blank lines do not count and stay. Rows with
     equal id and text are one document, so repeated rows get the same result.
     Null texts stay null. ``lines_removed`` is added, and replaces a column of
