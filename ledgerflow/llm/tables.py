@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.storage import run_dir
@@ -23,6 +23,32 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Stored steps of one job that are deleted once they are no longer needed."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = run_dir(spark, job)
+        self._paths: dict[str, str] = {}
+        self._written = 0
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df``, read it back, and delete the step last saved under this name."""
+        self._written += 1
+        path = f"{self._folder}/{name}-{self._written}"
+        df.write.parquet(path)
+        self.drop(name)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete steps. Nothing that is still to be computed may read them."""
+        for name in names:
+            if name in self._paths:
+                path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null and for blank text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
