@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -118,7 +119,7 @@ def fill_in_middle(docs: DataFrame, share: int = 50, suffix_first: int = 80, see
     return docs.withColumn("infill", infill(F.col("text").cast("binary"), *_draws(seed, F.col("doc_id"))))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def original(outputs: pa.Array, forms: pa.Array) -> pa.Array:
     """The UTF-8 bytes of the texts that ``fill_in_middle`` rearranged; empty for null."""
     return pa.array([put_back(t, f or "plain") for t, f in zip(_column(outputs), forms.to_pylist())], pa.binary())
