@@ -111,42 +111,53 @@ class HourlyRun:
     bronze_origin: dict[str, int]
 
 
-def run_hourly(
-    spark: SparkSession,
-    tables_dir: str,
+def refresh_layers(
+    feed: DataFrame,
+    bronze: DataFrame,
+    silver: DataFrame,
+    gold: DataFrame,
+    store: LayerStore,
     as_of=DEFAULT_AS_OF,
     high=HIGH_THRESHOLD,
     medium=MEDIUM_THRESHOLD,
-    store: LayerStore | None = None,
 ) -> HourlyRun:
-    """Fold landed files into bronze, then refresh silver, then gold.
+    """Fold landed rows into bronze, then refresh silver, then gold.
 
     Each layer is written and read back before the next step uses it.
     """
-    store = store or LayerStore(spark, run_dir(spark, "hourly_gold_refresh"))
-    bronze_target = read_bronze(spark, tables_dir)
-    silver_target = read_silver(spark, tables_dir)
-    gold_target = read_gold(spark, tables_dir)
-
-    b = fold_into_bronze(read_feed(spark, tables_dir), bronze_target, store)
-    silver = store.commit("silver", refresh_silver_state(b.bronze, silver_target))
-    gold = store.commit(
-        "gold", refresh_gold_state(silver, gold_target, as_of, high, medium).select(*GOLD_COLUMNS)
+    b = fold_into_bronze(feed, bronze, store)
+    new_silver = store.commit("silver", refresh_silver_state(b.bronze, silver))
+    new_gold = store.commit(
+        "gold", refresh_gold_state(new_silver, gold, as_of, high, medium).select(*GOLD_COLUMNS)
     )
     return HourlyRun(
         store,
         b.bronze,
+        new_silver,
+        new_gold,
+        b.row_count,
+        new_gold.count(),
+        bronze,
         silver,
         gold,
-        b.row_count,
-        gold.count(),
-        bronze_target,
-        silver_target,
-        gold_target,
         b.origin_counts,
     )
 
 
+def run_hourly(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=DEFAULT_AS_OF,
+    high=HIGH_THRESHOLD,
+    medium=MEDIUM_THRESHOLD,
+    store: LayerStore | None = None,
+) -> HourlyRun:
+    """One hourly run over the landed files and stored layers of a folder."""
+    store = store or LayerStore(spark, run_dir(spark, "hourly_gold_refresh"))
+    targets = read_bronze(spark, tables_dir), read_silver(spark, tables_dir), read_gold(spark, tables_dir)
+    return refresh_layers(read_feed(spark, tables_dir), *targets, store, as_of, high, medium)
+
+
 def hourly_gold_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One scheduled run over stored state; returns the new gold table."""
     return run_hourly(spark, tables_dir, as_of).gold

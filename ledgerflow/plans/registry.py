@@ -6,7 +6,7 @@ keyword parameters with documented defaults.
 
 from __future__ import annotations
 
-from ledgerflow.plans import bronze, declarative, layers, quality, reports, scheduled, segmentation
+from ledgerflow.plans import bronze, declarative, lasting, layers, quality, reports, scheduled, segmentation
 
 JOBS = {
     "typed_orders": bronze.typed_orders_job,
@@ -22,6 +22,7 @@ JOBS = {
     "gold_rebuild": layers.gold_rebuild,
     "refresh_gold": layers.refresh_gold,
     "hourly_gold_refresh": layers.hourly_gold_refresh,
+    "daily_catch_up": lasting.daily_catch_up,
     "layer_merge_counts": layers.layer_merge_counts,
     "top_customers_from_orders": layers.top_customers_from_orders,
     "gold_schema_check": quality.gold_schema_check,

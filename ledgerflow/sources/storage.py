@@ -12,10 +12,12 @@ machine-local folder would lose data when an executor goes away.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -67,3 +69,62 @@ class LayerStore:
 
     def path(self, name: str) -> str:
         return self._current[name]
+
+
+class TableStore(LayerStore):
+    """Tables that last from run to run under one root folder.
+
+    A run writes new versions with ``commit`` and reads them back at once.
+    Everybody else goes on reading the tables of the last finished run until
+    ``finish`` makes all versions of this run current together, by renaming one
+    small file. A run that stops earlier changes nothing, and the next one, in
+    this or another session, continues from the last finished run. Two runs
+    must not work on one store at a time: on storage whose renames are atomic,
+    the later one to finish fails.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._log = os.path.join(root, "_runs")
+        self._fs = self._Path(self._log).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._Path(self._log))
+        self.last = self._read_last()
+        self._current = dict(self.last["tables"])
+
+    def _read_last(self) -> dict:
+        """The record of the last finished run; number 0 stands for none."""
+        names = [f.getPath().getName() for f in self._fs.listStatus(self._Path(self._log))]
+        done = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+        if not done:
+            return {"run": 0, "tables": {}, "facts": {}}
+        return json.loads(self.spark.read.text(os.path.join(self._log, done[-1]), wholetext=True).first()[0])
+
+    def commit(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a new version of a table; only this run sees it until ``finish``."""
+        path = os.path.join(self.root, name, f"run{self.last['run'] + 1:08d}-{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(path)
+        self._current[name] = path
+        return self.read(name)
+
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """The table's current version; a table that was never written is empty."""
+        return self.read(name) if self.has(name) else self.spark.createDataFrame([], schema)
+
+    def finish(self, **facts) -> None:
+        """Make all versions written by this run current and record its ``facts``."""
+        record = {"run": self.last["run"] + 1, "tables": self._current, "facts": facts}
+        final = self._Path(os.path.join(self._log, f"{record['run']:08d}.json"))
+        draft = self._Path(os.path.join(self._log, f".{uuid.uuid4().hex}"))
+        out = self._fs.create(draft, False)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise RuntimeError(f"another run has finished as number {record['run']} in {self.root}")
+        self.last = json.loads(json.dumps(record))
+
+    def runs(self) -> DataFrame:
+        """Number and facts (a map of texts) of every finished run."""
+        files = os.path.join(self._log, "*.json")
+        return self.spark.read.schema("run long, facts map<string, string>").json(files)
