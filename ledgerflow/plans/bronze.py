@@ -91,6 +91,16 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.bronze
 
 
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version each bronze order has had, and when it was valid.
+
+    Rows with a null ``valid_to`` are bronze after all files. Those valid at a
+    time t are bronze after the files landed up to t.
+    """
+    fold = fold_files(read_bronze(spark, tables_dir), accepted_orders(read_feed(spark, tables_dir)))
+    return fold.versions.select(*ORDER_COLUMNS, "src_file", "valid_from", "valid_to")
+
+
 def bronze_upsert_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze fold where null ids match null ids and changes to or from null count."""
     run = fold_into_bronze(

@@ -13,6 +13,7 @@ JOBS = {
     "reject_unparseable_orders": bronze.reject_unparseable_orders,
     "feed_null_profile": bronze.feed_null_profile,
     "ingest_bronze": bronze.ingest_bronze,
+    "order_history": bronze.order_history,
     "bronze_upsert_null_safe": bronze.bronze_upsert_null_safe,
     "bronze_merge_counts": bronze.bronze_merge_counts,
     "ambiguous_bronze_updates": bronze.ambiguous_bronze_updates,
