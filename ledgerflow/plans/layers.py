@@ -51,10 +51,13 @@ def refresh_silver_state(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return insert_only_merge(silver, silver_from_bronze(bronze), DEDUP_KEYS)
 
 
-def refresh_gold_state(silver: DataFrame, gold: DataFrame, as_of, high, medium) -> DataFrame:
-    """New gold: metrics recomputed from silver, upserted on (customer, city)."""
+def refresh_gold_state(silver: DataFrame, gold: DataFrame, as_of, high, medium, carried=()) -> DataFrame:
+    """New gold: metrics recomputed from silver, upserted on (customer, city).
+
+    ``carried`` names extra columns of ``gold`` that stay with their row.
+    """
     fresh = gold_from_silver(silver, as_of, high, medium)
-    return upsert_merge(gold, fresh, GOLD_KEYS)
+    return upsert_merge(gold, fresh, GOLD_KEYS, carried=carried)
 
 
 def silver_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,5 +61,7 @@ JOBS = {
     "k_sweep": segmentation.k_sweep,
     "segment_customers": segmentation.segment_customers,
     "segment_model_tables": segmentation.segment_model_tables,
+    "segment_moves": segmentation.segment_moves,
+    "model_drift": segmentation.model_drift,
     "scheduled_refresh": scheduled.scheduled_refresh,
 }

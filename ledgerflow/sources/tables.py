@@ -107,6 +107,14 @@ MODEL_CENTROIDS_SCHEMA = StructType(
     ]
 )
 
+MODEL_LABELS_SCHEMA = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("cluster", IntegerType()),
+        StructField("label", StringType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
