@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from ledgerflow.operators import quality as Q
 from ledgerflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def gold_schema_check(spark, tables_dir) -> DataFrame:
     """Each contract column present with the right type, missing or mistyped."""
@@ -24,5 +28,19 @@ def gold_rule_violations(spark, tables_dir) -> DataFrame:
 
 
 def gold_quality_gate(spark, tables_dir, max_rate=0.0) -> DataFrame:
-    """Status, failing stage, row count and tier counts of the gold gate."""
-    return Q.quality_gate(read_table(spark, tables_dir, "gold_snapshot"), max_rate).report(spark)
+    """Status, failing stage, row count and tier counts of the gold gate.
+
+    Every message of the failing stage is logged as an error. Jobs that must
+    not go on with bad gold read it with ``checked_gold``.
+    """
+    gate = Q.quality_gate(read_table(spark, tables_dir, "gold_snapshot"), max_rate)
+    for message in gate.errors:
+        log.error("gold fails the stage %s: %s", gate.failed_stage, message)
+    return gate.report(spark)
+
+
+def checked_gold(spark, tables_dir, max_rate=0.0) -> DataFrame:
+    """Stored gold; raises an error with all messages when the quality gate fails."""
+    gold = read_table(spark, tables_dir, "gold_snapshot")
+    Q.quality_gate(gold, max_rate).enforce()
+    return gold

@@ -46,6 +46,7 @@ JOBS = {
     "stale_rank_audit": reports.stale_rank_audit,
     "duplicate_order_groups": reports.duplicate_order_groups,
     "monthly_city_revenue": reports.monthly_city_revenue,
+    "cohort_retention": reports.cohort_retention,
     "expectation_metrics": declarative.expectation_metrics,
     "validated_orders": declarative.validated_orders,
     "order_expectations": declarative.order_expectations,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports as R
@@ -102,6 +102,25 @@ def duplicate_order_groups(spark, tables_dir) -> DataFrame:
     return R.duplicate_order_groups(read_bronze(spark, tables_dir))
 
 
+def cohort_retention(spark, tables_dir) -> DataFrame:
+    """Per month of first order, how many customers order again in each later month.
+
+    Orders are first reduced to one row per customer and month, so a customer
+    with very many orders stays a small group.
+    """
+    orders = read_silver(spark, tables_dir).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    months = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    counts = (
+        months.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", since.alias("months_since"), "customers", size.alias("cohort_size"))
+
+
 def monthly_city_revenue(spark, tables_dir) -> DataFrame:
     """Orders, revenue and customers per month and city from silver."""
     return R.monthly_city_revenue(read_silver(spark, tables_dir))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import quality_gate, rule_violations
+from ledgerflow.plans.quality import checked_gold, gold_quality_gate
 from ledgerflow.sources.tables import GOLD_SCHEMA
 
 ROW = (1, "A", 2, 10.0, 5.0, dt.date(2026, 1, 1), 3, "High Value", 1, 1)
@@ -31,3 +32,12 @@ def test_rule_violations_counts(spark):
     rows = [ROW, ROW[:8] + (0, 0), ROW[:7] + ("high value",) + ROW[8:]]
     got = {r.rule: r.violations for r in rule_violations(gold(spark, rows)).collect()}
     assert got["city_rank_min"] == 1 and got["overall_rank_min"] == 1 and got["segment_valid"] == 1
+
+
+def test_failed_gate_reports_every_message(spark, tmp_path, caplog):
+    rows = [ROW[:8] + (0, 0)]
+    gold(spark, rows).write.parquet(str(tmp_path / "gold_snapshot.parquet"))
+    assert gold_quality_gate(spark, str(tmp_path)).first().failed_stage == "rules"
+    assert [r.getMessage().split(": ")[1] for r in caplog.records] == ["city_rank_min", "overall_rank_min"]
+    with pytest.raises(ValueError, match="city_rank_min.*overall_rank_min"):
+        checked_gold(spark, str(tmp_path))
