@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.storage import run_dir
+from ledgerflow.sources.storage import run_dir, shuffles_freed
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,7 +19,8 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     Cuts the lineage: a lost executor costs no more than the steps since then.
     """
     path = run_dir(df.sparkSession, step)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,7 +37,8 @@ class Steps:
         """Write ``df``, read it back, and delete the step last saved under this name."""
         self._written += 1
         path = f"{self._folder}/{name}-{self._written}"
-        df.write.parquet(path)
+        with shuffles_freed(self._spark):
+            df.write.parquet(path)
         self.drop(name)
         self._paths[name] = path
         return self._spark.read.schema(df.schema).parquet(path)
