@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import stored
+from ledgerflow.llm.tables import Steps
 
 WIDTH = 5
 #: Largest set size for which subsets may be listed; beyond it their number explodes.
@@ -104,6 +104,25 @@ def needed(a: int, b: int) -> int:
     return -(-3 * (a + b) // 7)
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """One bit for each shingle hash modulo a power of two: whether its members are odd in number.
+
+    A shingle that only one of two sets has flips one bit, so sketches never
+    differ in more bits than the sets in shingles. They have one to two bits a member.
+    """
+    bits = 1 << max(6, (len(members) - 1).bit_length())
+    odd = np.bincount(members & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing(a: bytes, b: bytes) -> int:
+    """Shingles, at least, that only one of the two sketched sets has."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def subset_keys(members: np.ndarray, largest: int) -> Iterator[tuple[int, bool]]:
     """Keys of a small set: for each partner size, all subsets of the needed size.
 
@@ -146,7 +165,7 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         often = values[least - 1 :][values[least - 1 :] == values[: len(values) - least + 1]] if len(values) >= least else values[:0]
         common, count = np.unique(often, return_counts=True)
         rest = [None] * (len(frame) - 1)
-        yield frame.drop(columns="text").assign(set_id=ids, n=[len(x) for x in sets], common=[common, *rest], count=[count, *rest])
+        yield frame.drop(columns="text").assign(set_id=ids, n=[len(x) for x in sets], sketch=[sketch(x) for x in sets], common=[common, *rest], count=[count, *rest])
 
 
 def _entries(frequent: Broadcast, edge: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -184,6 +203,14 @@ def _entries(frequent: Broadcast, edge: int) -> Callable[[Iterator[pd.DataFrame]
     return entries
 
 
+def _alike(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs that may be linked by their sketches."""
+    for frame in pairs:
+        both = zip(frame["n_a"], frame["n_b"], frame["sketch_a"], frame["sketch_b"])
+        keep = [differing(x, y) <= n + m - 2 * needed(n, m) for n, m, x, y in both]
+        yield frame.loc[keep, ["a", "b"]]
+
+
 def _linked(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     members = lru_cache(256)(shingles)
     for frame in pairs:
@@ -197,26 +224,27 @@ def _linked(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[keep, ["a", "b"]]
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: Steps) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): its smallest reachable node.
 
     Each round takes the smallest label among the neighbours and then the label
     of that label, so long chains shrink fast.
     """
-    both = stored(links.union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "links")
+    both = steps.save("edges", links.union(links.select("b", "a")).distinct())
+    labels = steps.save("labels", both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         lower = labels.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("component").alias("old"), F.least("component", "near").alias("component")
         )
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("jumped"))
-        step = stored(
+        step = steps.save(
+            "labels",
             lower.join(jump, F.col("component") == F.col("via")).select("node", "old", F.least("component", "jumped").alias("component")),
-            "links",
         )
         labels = step.drop("old")
         if step.where("old != component").isEmpty():
+            steps.drop("edges")
             return labels
 
 
@@ -231,12 +259,12 @@ def _may_link(a: str, b: str) -> Column:
     return (F.col(f"{a}.component") != F.col(f"{b}.component")) & (left >= shared)
 
 
-def _open_entries(lists: DataFrame, links: DataFrame) -> DataFrame:
+def _open_entries(lists: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """Entries of the lists whose sets are not all in one component yet."""
-    known = components(links).select(F.col("node").alias("set_id"), "component")
+    known = components(links, steps).select(F.col("node").alias("set_id"), "component")
     placed = lists.join(known, "set_id", "left").select("key", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return stored(placed.join(split.select("key"), "key", "left_semi"), "ngram_join")
+    return steps.save("open", placed.join(split.select("key"), "key", "left_semi"))
 
 
 def _hub_pairs(entries: DataFrame) -> DataFrame:
@@ -264,15 +292,23 @@ def _pairs(met: DataFrame) -> DataFrame:
     return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    pairs = stored(pairs, "ngram_join")
+def _checked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, steps: Steps, name: str) -> DataFrame:
+    """The pairs whose whole sets are similar enough, stored as the step ``name``.
+
+    Most pairs are told apart by their sketches; only the others fetch their texts.
+    """
+    pairs = steps.save("pairs", pairs)
+    steps.drop("open")
+    a, b = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    pairs = steps.save("pairs", pairs.join(a, "a").join(b, "b").mapInPandas(_alike, "a long, b long"))
     met = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.join(met, "set_id").select("set_id", "row_key")
-    found = stored(texts.join(wanted, "row_key").dropDuplicates(["set_id"]).select("set_id", "text"), "ngram_join")
+    found = steps.save("texts", texts.join(wanted, "row_key").dropDuplicates(["set_id"]).select("set_id", "text"))
     a = found.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     b = found.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long"), "ngram_join")
+    linked = steps.save(name, pairs.join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long"))
+    steps.drop("pairs", "texts")
+    return linked
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -288,13 +324,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are left to check, so no link is lost and no group is paired with itself.
     """
     spark = docs.sparkSession
+    steps = Steps(spark, "ngram_join")
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("binary").alias("text"))
-    described = stored(
-        texts.mapInPandas(_describe, "doc_id long, row_key long, set_id long, n int, common array<long>, count array<long>"),
-        "ngram_join",
-    )
-    sets = described.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
-    sets = stored(sets, "ngram_join")
+    columns = "doc_id long, row_key long, set_id long, n int, sketch binary, common array<long>, count array<long>"
+    described = steps.save("described", texts.mapInPandas(_describe, columns))
+    firsts = [F.min(c).alias(to) for c, to in (("doc_id", "first_id"), ("row_key", "row_key"), ("sketch", "sketch"))]
+    sets = steps.save("sets", described.where("n > 0").groupBy("set_id", "n").agg(*firsts))
     counts = described.where("common is not null").select(F.explode(F.arrays_zip("common", "count")).alias("c"))
     top = counts.groupBy("c.common").agg(F.sum("c.count").alias("count")).orderBy(F.desc("count"), "common").limit(FREQUENT)
     # The largest long closes the list, so that every search in it ends at an entry.
@@ -310,20 +345,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = entries.withColumn("apart", F.when(kind > 0, F.col("set_id"))).select(
         "key", "set_id", "at", kind.alias("kind"), F.min("set_id").over(alone).alias("low"), F.max("set_id").over(alone).alias("high")
     )
-    shared = stored(met.where("kind > 0 or low < high").drop("low", "high"), "ngram_join")
+    shared = steps.save("shared", met.where("kind > 0 or low < high").drop("low", "high"))
     subsets, lists = shared.where("kind >= 2"), shared.where("kind < 2")
     firsts = subsets.where("kind = 3").groupBy((F.col("key") - 1).alias("key")).agg(F.min("set_id").alias("b"))
     proven = subsets.withColumn("key", F.col("key").bitwiseAND(~1)).join(firsts, "key").where("set_id != b")
-    proven = stored(proven.select(F.col("set_id").alias("a"), "b").distinct(), "ngram_join")
+    proven = steps.save("proven", proven.select(F.col("set_id").alias("a"), "b").distinct())
 
-    lists = stored(lists.join(sets, "set_id").select("key", "set_id", "n", "at"), "ngram_join")
-    links = proven.union(_checked(_hub_pairs(_open_entries(lists, proven)), sets, texts))
-    groups = components(links.union(_checked(_open_pairs(_open_entries(lists, links)), sets, texts)))
+    lists = steps.save("lists", lists.join(sets, "set_id").select("key", "set_id", "n", "at"))
+    steps.drop("shared")
+    links = proven.union(_checked(_hub_pairs(_open_entries(lists, proven, steps)), sets, texts, steps, "to_hubs"))
+    others = _open_pairs(_open_entries(lists, links, steps))
+    steps.drop("lists")
+    groups = components(links.union(_checked(others, sets, texts, steps, "others")), steps)
 
     named = sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "component", "first_id")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     own = named.join(lowest, "component").select("set_id", "component_id")
     alone_id = sets.join(own, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
+    alone_id = steps.save("named", alone_id)
+    steps.drop("sets", "labels", "proven", "to_hubs", "others")
     return described.join(alone_id, "set_id", "left").select(
         "doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

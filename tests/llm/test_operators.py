@@ -1,6 +1,8 @@
 """Corpus operators on small made-up rows, against plain Python where they have a rule."""
 
+import os
 import re
+import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement
 
@@ -8,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, fixity, line_runs, mixing, ngram_join, pseudonyms, quality, sharding, topk
+from ledgerflow.llm import decontamination, fixity, line_runs, mixing, ngram_join, pseudonyms, quality, sharding, tables, topk
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, n int, size string"
@@ -68,6 +70,25 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert len({c for _, c in expected.values()}) < len(expected)
 
 
+def test_near_duplicates_keep_only_the_steps_their_result_reads(spark, docs, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(tables, "run_dir", lambda spark, job: f"{folder}/{job}")
+    found = ngram_join.near_duplicates(docs)
+    assert {name.split("-")[0] for name in os.listdir(f"{folder}/ngram_join")} == {"described", "named"}
+    assert found.count() == docs.count()
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for n, m, shared in [(1, 1, 1), (0, 3, 0), (60, 70, 55), (900, 1100, 850), (900, 1100, 0), (4000, 5000, 3900)]:
+        pool = rng.integers(-(1 << 62), 1 << 62, n + m - shared)
+        a, b = np.sort(pool[:n]), np.sort(pool[n - shared :])
+        least = ngram_join.differing(ngram_join.sketch(a), ngram_join.sketch(b))
+        assert least <= n + m - 2 * shared
+        if n > 100:
+            assert (least <= n + m - 2 * ngram_join.needed(n, m)) == (shared > 0)
+
+
 def test_subset_keys_meet_exactly_when_sets_are_alike():
     for a, b in combinations([set(range(i, j)) for i in range(3) for j in range(i + 1, i + 9)], 2):
         keys = [set(ngram_join.subset_keys(np.array(sorted(x)), 12)) for x in (a, b)]
