@@ -7,23 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.storage import run_dir, shuffles_freed
+from ledgerflow.sources.storage import run_dir, shuffles_freed, stored
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, step: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Cuts the lineage: a lost executor costs no more than the steps since then.
-    """
-    path = run_dir(df.sparkSession, step)
-    with shuffles_freed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class Steps:
     """Stored steps of one job that are deleted once they are no longer needed."""
 

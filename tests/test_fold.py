@@ -73,6 +73,15 @@ def test_missing_target_is_empty_and_counts(spark):
     assert ev == {"f1": (1, 0, 0), "f2": (0, 1, 0)}
 
 
+def test_landed_rows_are_typed_once(spark):
+    state = spark.createDataFrame([(1, 1, D(2026, 1, 1), 4.0, "A")], BRONZE_SCHEMA)
+    feed = spark.createDataFrame([feed_row(1, 1, "2026-01-01", "5", "A", "f1", 0)], FEED_SCHEMA)
+    res = fold_files(state, accepted_orders(feed).where("rand(77) >= 0"))
+    for df in (res.state, res.events, res.versions):
+        assert "rand(77)" not in df._jdf.queryExecution().toString()
+    assert [r.amount for r in res.state.collect()] == [5.0]
+
+
 # Random small feeds against the sequential reference: values are made up for the test.
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("null_safe", [False, True])
