@@ -5,37 +5,25 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from ledgerflow.llm.token_counts import SPLIT
+from ledgerflow.llm.token_counts import SPLIT, token_spans
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the white space before it. The vocabulary's split never joins two of them.
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Characters of a text that are looked at together, and of words whose tokens a task remembers.
-_PIECE, _REMEMBERED = 1 << 20, 1 << 22
-
-
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves. The other bytes take the
-    characters from U+0100 on, in order.
-    """
-    out, spare = [], 256
-    for byte in range(256):
-        if 33 <= byte <= 126 or byte >= 161 and byte != 173:
-            out.append(chr(byte))
-        else:
-            out.append(chr(spare))
-            spare += 1
-    return out
+#: Characters of a text that are encoded together, at least.
+_PIECE = 1 << 20
+#: Blanks that are too many for the split pattern, which looks ahead after them.
+_LONG_BLANKS = re.compile(f"[{_SPACE}]{{65000,}}")
+#: The end of a word. The vocabulary's split never joins what lies on both sides of it.
+_WORD_END = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
+#: Texts whose tokens a task holds at a time.
+_TEXTS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,36 +32,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _merged_from(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The two tokens whose merge makes ``token``: merge its bytes by rank until two are left."""
-    parts = [token[i : i + 1] for i in range(len(token))]
-    while len(parts) > 2:
-        at = min(range(len(parts) - 1), key=lambda i: ranks.get(parts[i] + parts[i + 1], len(ranks)))
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
-
+def _pieces(text: str) -> Iterator[tuple[str, bool]]:
+    """Pieces of a text that are encoded apart, in order, each with whether it is one unit of the split.
 
-def tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
-    """A byte-level BPE tokenizer with these ranks as ids and no special tokens."""
-    shown = byte_characters()
-    spelled = {token: "".join(shown[b] for b in token) for token in ranks}
-    merges = [_merged_from(t, ranks) for t in sorted(ranks, key=ranks.get) if len(t) > 1]
-    made = Tokenizer(models.BPE(vocab={spelled[t]: r for t, r in ranks.items()}, merges=[(spelled[a], spelled[b]) for a, b in merges]))
-    made.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.Split(Regex(SPLIT), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-    )
-    return made
-
-
-def _words(text: str) -> Iterator[list[str]]:
-    """The words of a text, in order, a bounded number at a time."""
+    Only very long runs of blanks are such units: the split keeps all blanks
+    but the last before a word together, and all at the end of a text.
+    """
     at = 0
     while at < len(text):
-        words = _CHUNK.findall(text, at, at + _PIECE)
-        if at + _PIECE < len(text):  # the last word may go on
-            words = words[:-1] or [_CHUNK.match(text, at)[0]]
-        yield words
-        at += sum(map(len, words))
+        end = _WORD_END.search(text, at + _PIECE)
+        end = end.end() if end else len(text)
+        for run in _LONG_BLANKS.finditer(text, at, end):
+            last = run.end() - (run.end() < len(text))
+            if at < run.start():
+                yield text[at : run.start()], False
+            yield text[run.start() : last], True
+            at = last
+        if at < end:
+            yield text[at:end], False
+        at = end
+
+
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], tuple[bytes, bytes]]:
+    """A function that gives the packed ids and spans of a text, as ``encode`` describes them."""
+    by_words, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"(?s:.+)"))
+    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    lengths[list(ranks.values())] = list(map(len, ranks))
+
+    def encoded(text: str) -> tuple[bytes, bytes]:
+        ids, spans, start = [], [], 0
+        for piece, unit in _pieces(text):
+            found = np.array((whole if unit else by_words).encode_ordinary(piece), "<u4")
+            first, last = token_spans(found, lengths, piece.encode())
+            ids.append(found.tobytes())
+            spans.append((np.stack([first, last + 1], 1) + start).astype("<u4").tobytes())
+            start += len(piece)
+        return b"".join(ids), b"".join(spans)
+
+    return encoded
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -85,39 +81,18 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     share a character split over them both count it whole. Null and empty texts
     have no tokens. A column ``tokens`` of ``docs`` is replaced.
 
-    A text is encoded word by word. Each distinct word is encoded once and then
-    remembered, so that memory is bounded for texts of any length.
+    Long texts are encoded in pieces and a few texts are held at a time, so a
+    task's memory does not grow with the number of its texts or their words.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer(read_ranks(ranks_file)).to_str())
+    sent = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     @F.arrow_udf("ids binary, spans binary")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        model = Tokenizer.from_str(sent.value)
-        known: dict[str, tuple[bytes, bytes, int]] = {}
-        held = 0
+        encoded = encoder(sent.value)
         for batch in batches:
-            ids, spans = [], []
-            for text in batch.to_pylist():
-                all_ids, all_spans, start = [], [], 0
-                for words in _words(text or ""):
-                    if held > _REMEMBERED:
-                        known.clear()
-                        held = 0
-                    fresh = list({w for w in words if w not in known})
-                    held += sum(map(len, fresh))
-                    for word, found in zip(fresh, model.encode_batch(fresh, add_special_tokens=False)):
-                        known[word] = (np.array(found.ids, "<u4").tobytes(), np.array(found.offsets, "<u4").tobytes(), len(found.ids))
-                    word_ids, word_spans, counts = zip(*[known[w] for w in words])
-                    lengths = np.fromiter(map(len, words), np.int64, len(words))
-                    starts = np.repeat(start + np.cumsum(lengths) - lengths, counts)
-                    start += int(lengths.sum())
-                    all_ids += word_ids
-                    placed = np.frombuffer(b"".join(word_spans), "<u4").reshape(-1, 2) + starts[:, None]
-                    all_spans.append(placed.astype("<u4").tobytes())
-                ids.append(b"".join(all_ids))
-                spans.append(b"".join(all_spans))
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(spans, pa.binary())], names=["ids", "spans"])
+            for at in range(0, len(batch), _TEXTS):
+                found = [encoded(text or "") for text in batch[at : at + _TEXTS].to_pylist()]
+                yield pa.StructArray.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], names=["ids", "spans"])
 
     return docs.withColumn("tokens", tokens("text"))
 
@@ -128,17 +103,17 @@ def decoded(ids: Column, ranks_file: str) -> Column:
     Bytes are joined before anything reads them as characters, so characters that
     are split over tokens come out whole.
     """
-    byte = {character: i for i, character in enumerate(byte_characters())}
-    vocabulary = tokenizer(read_ranks(ranks_file)).get_vocab()
-    table = [b""] * (max(vocabulary.values()) + 1)
-    for spelled, i in vocabulary.items():
-        table[i] = bytes(byte[c] for c in spelled)
+    ranks = read_ranks(ranks_file)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
     sent = SparkSession.active().sparkContext.broadcast(table)
 
     @F.arrow_udf("binary")
     def join(packed: pa.Array) -> pa.Array:
         known = sent.value
-        return pa.array([b"".join([known[i] for i in np.frombuffer(p or b"", "<u4").tolist()]) for p in packed.to_pylist()], pa.binary())
+        texts = (b"".join(map(known.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed)
+        return pa.array(texts, pa.binary())
 
     return join(ids)
 

@@ -5,11 +5,13 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from ledgerflow.llm import byte_bpe, infill, resampling
@@ -134,6 +136,34 @@ def test_tokens_equal_those_of_another_library(docs, texts):
             assert (spans[1:, 0] <= spans[:-1, 1]).all() and (spans[:, 0] < spans[:, 1]).all()
 
 
+def test_tokens_equal_plain_merging_and_nothing_is_kept_between_texts(monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+    def merged(part):
+        parts = [part[i : i + 1] for i in range(len(part))]
+        while len(parts) > 1:
+            rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == len(ranks):
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [ranks[p] for p in parts]
+
+    encoded = byte_bpe.encoder(ranks)
+    text = "The naïve  \U0001f600 12345 we'll\n\n\n " + " " * 90 + "unbelievable\t\tend " + "\u3000" * 70
+    expected = [i for part in regex.findall(SPLIT, text) for i in merged(part.encode())]
+    for piece, blanks in ((1 << 20, 65_000), (5, 65_000), (5, 2), (1 << 20, 60)):
+        monkeypatch.setattr(byte_bpe, "_PIECE", piece)
+        monkeypatch.setattr(byte_bpe, "_LONG_BLANKS", re.compile(rf"\s{{{blanks},}}"))
+        assert np.frombuffer(encoded(text)[0], "<u4").tolist() == expected
+
+    tracemalloc.start()
+    for i in range(20):
+        encoded(" ".join(f"{x:x}" for x in range(i * 20_000, (i + 1) * 20_000)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
