@@ -56,6 +56,19 @@ def _windows(text: Column, widths: list[int], said: bool = False) -> Column:
     return given(readings(text), windows)
 
 
+def _every_window(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """One row (doc_id, text_key, window) per word, width and reading.
+
+    Windows that start near the end of a text are shorter. Places are rows here,
+    not elements of an array, since Spark compiles the work on rows.
+    """
+    # The outer form keeps Spark from computing the readings once more to filter empty ones.
+    words = texts.select("doc_id", "text_key", readings(F.col("text")).alias("read"))
+    places = words.select("*", F.explode_outer(_starts(F.size(F.col("read")[0]), 1)).alias("place"))
+    hashes = [F.xxhash64(F.slice(F.col("read")[i], F.col("place") + 1, F.lit(width))) for width in widths for i in range(3)]
+    return places.select("doc_id", "text_key", F.explode(F.array(*hashes)).alias("window"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered: float = 0.5, consistent: float = 0.8) -> DataFrame:
     """Places where ``docs`` repeat an item of ``benchmark`` (item_id, text).
 
@@ -92,12 +105,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, covered:
         asked, keys = F.broadcast(asked), F.broadcast(keys)
     widths = sorted(r.width for r in parts.select("width").distinct().collect()) or [width]
 
-    # The outer form keeps Spark from computing the windows once more to filter empty ones.
-    seen = texts.select("doc_id", "text_key", F.explode_outer(_windows(F.col("text"), widths)).alias("w"))
-    seen = seen.select("doc_id", "text_key", F.col("w.window").alias("window")).join(keys, "window", "left_semi")
+    seen = _every_window(texts, widths).join(keys, "window", "left_semi")
     seen = stored(seen.select("doc_id", "text_key").distinct(), "decontamination").alias("s")
     same = F.col("t.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("t.text_key") == F.col("s.text_key"))
     near = texts.alias("t").join(seen, same, "left_semi")
+    # The outer form is used for the same reason as above.
     near = near.select("doc_id", "text_key", F.explode_outer(_windows(F.col("text"), widths, said=True)).alias("w"))
     hits = near.select("doc_id", "text_key", "w.*").join(asked, "window")
 

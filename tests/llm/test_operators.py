@@ -203,6 +203,16 @@ def test_numbers_are_found_whatever_stands_next_to_them(spark):
     assert len(set(phones)) == 1 and phones[0] != "7435553824" and rows[11].text != texts[11]
 
 
+def test_every_window_has_a_row_for_each_reading(spark):
+    docs = spark.createDataFrame([(1, 1, "Ann had 3 cm, left "), (2, 2, None), (3, 3, " \n"), (4, 4, "one")], "doc_id long, text_key long, text string")
+    readings = [["ann", "had", "3", "cm", "left"], ["ann", "had", "#", "@", "left"], ["^", "had", "#", "@", "left"]]
+    parts = [(1, r[i : i + width]) for r in readings for width in (2, 4) for i in range(5)] + [(4, ["one"])] * 6
+    expected = spark.createDataFrame(parts, "doc_id long, part array<string>").select("doc_id", F.xxhash64("part").alias("window"))
+    windows = decontamination._every_window(docs, [2, 4])
+    assert "Python" not in windows._jdf.queryExecution().toString() and "lambda" not in windows._jdf.queryExecution().toString()
+    assert sorted(windows.where("doc_id in (1, 4)").select("doc_id", "window").collect()) == sorted(expected.collect())
+
+
 def test_changed_questions_are_found(spark):
     # Made-up question and variants.
     item = "Anna buys 12 kg of red apples and gives 5 of them to her brother who eats 3"
