@@ -10,9 +10,10 @@ way ends and the other begins is the cheapest one for the sizes at hand.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import comb
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,11 @@ LARGEST_SMALL = 12
 #: Shingles that are ordered by frequency instead of by hash. The order only
 #: decides how much work the join does, never what it finds.
 FREQUENT = 1 << 18
-#: Sets that all others of a list meet before the remaining pairs are looked at.
+#: Sets that all others of a list meet in one turn, and the most turns before all remaining pairs are looked at.
 HUBS = 2
+TURNS = 6
+#: Columns of the short sketch that list entries carry: 64 bits each.
+BRIEF = [f"brief_{i}" for i in range(8)]
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
@@ -115,6 +119,13 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def brief(members: np.ndarray) -> np.ndarray:
+    """A sketch of the same kind with as many bits for every set, as one number for each column of ``BRIEF``."""
+    bits = 64 * len(BRIEF)
+    odd = np.bincount(members & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def differing(a: bytes, b: bytes) -> int:
     """Shingles, at least, that only one of the two sketched sets has."""
     short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
@@ -165,7 +176,8 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         often = values[least - 1 :][values[least - 1 :] == values[: len(values) - least + 1]] if len(values) >= least else values[:0]
         common, count = np.unique(often, return_counts=True)
         rest = [None] * (len(frame) - 1)
-        yield frame.drop(columns="text").assign(set_id=ids, n=[len(x) for x in sets], sketch=[sketch(x) for x in sets], common=[common, *rest], count=[count, *rest])
+        described = frame.drop(columns="text").assign(set_id=ids, n=[len(x) for x in sets], sketch=[sketch(x) for x in sets], common=[common, *rest], count=[count, *rest])
+        yield described.assign(**dict(zip(BRIEF, np.array([brief(x) for x in sets], np.int64).reshape(-1, len(BRIEF)).T)))
 
 
 def _entries(frequent: Broadcast, edge: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -252,28 +264,38 @@ def _may_link(a: str, b: str) -> Column:
     """Whether sets that meet in a list entry can be linked, if it is the first they share.
 
     Linked sets share at least 3/7 of their summed sizes. So many shingles must
-    be left in both sets from the entry on.
+    be left in both sets from the entry on, and their short sketches must not
+    differ in more bits than the sets may differ in shingles.
     """
     shared = F.ceil((F.col(f"{a}.n") + F.col(f"{b}.n")) * 3 / 7)
     left = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
-    return (F.col(f"{a}.component") != F.col(f"{b}.component")) & (left >= shared)
+    apart = reduce(add, [F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BRIEF])
+    alike = apart <= F.col(f"{a}.n") + F.col(f"{b}.n") - 2 * shared
+    return (F.col(f"{a}.component") != F.col(f"{b}.component")) & (left >= shared) & alike
 
 
 def _open_entries(lists: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """Entries of the lists whose sets are not all in one component yet."""
     known = components(links, steps).select(F.col("node").alias("set_id"), "component")
-    placed = lists.join(known, "set_id", "left").select("key", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component"))
+    placed = lists.join(known, "set_id", "left").select("key", "set_id", "n", "at", *BRIEF, F.coalesce("component", "set_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return steps.save("open", placed.join(split.select("key"), "key", "left_semi"))
 
 
-def _hub_pairs(entries: DataFrame) -> DataFrame:
-    """Pair every set with a few hubs of each list that it is in.
+def _crowded(entries: DataFrame) -> bool:
+    """Whether the lists hold several times as many pairs as entries."""
+    n = F.col("count")
+    row = entries.groupBy("key").count().agg(F.sum(n * (n - 1) / 2).alias("pairs"), F.sum(n).alias("entries")).first()
+    return (row["pairs"] or 0) > 4 * (row["entries"] or 0)
+
+
+def _hub_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """Pair every set with a few hubs of each list that it is in, other ones in every turn.
 
     Set ids are random numbers. The hubs are a list's smallest ids after flipping
     fixed bits, so near copies, which share many lists, mostly get the same ones.
     """
-    flips = [((i * _BASE) >> 1) & ((1 << 63) - 1) for i in range(HUBS)]
+    flips = [((i * _BASE) >> 1) & ((1 << 63) - 1) for i in range(turn * HUBS, (turn + 1) * HUBS)]
     least = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).alias(f"h{i}") for i, x in enumerate(flips)]
     hub = F.explode(F.array_distinct(F.array(*[F.col(f"h{i}").bitwiseXOR(F.lit(x)) for i, x in enumerate(flips)])))
     chosen = entries.groupBy("key").agg(*least).select("key", hub.alias("set_id"))
@@ -320,15 +342,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     told apart by 64-bit hashes.
 
     Equal sets are one set from the start. Sets of an inverted list are first
-    compared with a few hubs; after that, only pairs from different components
-    are left to check, so no link is lost and no group is paired with itself.
+    compared with a few hubs, and with other ones while many pairs from different
+    components are left. Then all that are left are checked, so no link is lost
+    and no group is paired with itself.
     """
     spark = docs.sparkSession
     steps = Steps(spark, "ngram_join")
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("binary").alias("text"))
-    columns = "doc_id long, row_key long, set_id long, n int, sketch binary, common array<long>, count array<long>"
+    columns = "doc_id long, row_key long, set_id long, n int, sketch binary, common array<long>, count array<long>, "
+    columns += ", ".join(f"{c} long" for c in BRIEF)
     described = steps.save("described", texts.mapInPandas(_describe, columns))
-    firsts = [F.min(c).alias(to) for c, to in (("doc_id", "first_id"), ("row_key", "row_key"), ("sketch", "sketch"))]
+    firsts = [F.min(c).alias(to) for c, to in (("doc_id", "first_id"), ("row_key", "row_key"), ("sketch", "sketch"), *zip(BRIEF, BRIEF))]
     sets = steps.save("sets", described.where("n > 0").groupBy("set_id", "n").agg(*firsts))
     counts = described.where("common is not null").select(F.explode(F.arrays_zip("common", "count")).alias("c"))
     top = counts.groupBy("c.common").agg(F.sum("c.count").alias("count")).orderBy(F.desc("count"), "common").limit(FREQUENT)
@@ -351,19 +375,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     proven = subsets.withColumn("key", F.col("key").bitwiseAND(~1)).join(firsts, "key").where("set_id != b")
     proven = steps.save("proven", proven.select(F.col("set_id").alias("a"), "b").distinct())
 
-    lists = steps.save("lists", lists.join(sets, "set_id").select("key", "set_id", "n", "at"))
+    lists = steps.save("lists", lists.join(sets, "set_id").select("key", "set_id", "n", "at", *BRIEF))
     steps.drop("shared")
-    links = proven.union(_checked(_hub_pairs(_open_entries(lists, proven, steps)), sets, texts, steps, "to_hubs"))
-    others = _open_pairs(_open_entries(lists, links, steps))
+    links, turn, last = proven, 0, False
+    while not last:
+        entries = _open_entries(lists, links, steps)
+        last = turn == TURNS or (turn > 0 and not _crowded(entries))
+        pairs = _open_pairs(entries) if last else _hub_pairs(entries, turn)
+        links = links.union(_checked(pairs, sets, texts, steps, f"links_{turn}"))
+        turn += 1
     steps.drop("lists")
-    groups = components(links.union(_checked(others, sets, texts, steps, "others")), steps)
+    groups = components(links, steps)
 
     named = sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "component", "first_id")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     own = named.join(lowest, "component").select("set_id", "component_id")
     alone_id = sets.join(own, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
     alone_id = steps.save("named", alone_id)
-    steps.drop("sets", "labels", "proven", "to_hubs", "others")
+    steps.drop("sets", "labels", "proven", *[f"links_{i}" for i in range(turn)])
     return described.join(alone_id, "set_id", "left").select(
         "doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

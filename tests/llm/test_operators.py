@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against plain Python where they have a rule."""
 
 import os
+import random
 import re
 import tempfile
 from collections import Counter, defaultdict
@@ -70,6 +71,24 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert len({c for _, c in expected.values()}) < len(expected)
 
 
+def test_a_group_whose_first_hubs_are_loners_is_not_paired_with_itself(spark, monkeypatch):
+    # Made-up copies of one text: every other one has one new word and links with most others, the rest have two and hardly link.
+    rng = random.Random(1)
+    words = [f"w{rng.random()}" for _ in range(75)]
+    rows = []
+    for i in range(120):
+        copy = list(words)
+        for at in [rng.randrange(75)] if i % 2 else [rng.randrange(5, 30), rng.randrange(45, 70)]:
+            copy[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    pairs, linked = [], ngram_join._checked
+    monkeypatch.setattr(ngram_join, "_checked", lambda found, *args: pairs.append(found.count()) or linked(found, *args))
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == reference_components(rows)
+    links = 60 * 59 // 2
+    assert sum(pairs) < links
+
+
 def test_near_duplicates_keep_only_the_steps_their_result_reads(spark, docs, monkeypatch):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     monkeypatch.setattr(tables, "run_dir", lambda spark, job: f"{folder}/{job}")
